@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from edulake import schemas as S
 from edulake.operators import explore
 from edulake.plans.flow import current_flow, flow_gold, flow_silver
+from edulake.plans.flow import CURRENT_FLOW_ROWS_SQL as _CUR
 
 # The institution name inspected by default: a name shared by several institution codes.
 DEFAULT_INSTITUTION_NAME = "CENTRO UNIVERSITÁRIO DIGITAL DO PLANALTO - UNIDIGITAL"
@@ -106,3 +107,46 @@ def flow_preview(spark: SparkSession, source_dir: str, n: int = 20) -> DataFrame
     cur = current_flow(spark, source_dir).select(*PREVIEW_COLUMNS)
     order = [F.col(k).asc_nulls_first() for k in S.FLOW_KEY]
     return explore.preview(cur, n, order)
+
+
+# --------------------------------------------------------------------------- reference SQL
+# DuckDB statements over the raw tables registered as views under their names.
+
+
+_SHEET = ", ".join(S.SHEET_NAMES)
+
+ROWS_MISSING_STATE_SQL = f"SELECT DISTINCT {_SHEET} FROM ({_CUR}) WHERE CO_UF IS NULL"
+
+INSTITUTION_CODES_FOR_NAME_SQL = (
+    f"SELECT DISTINCT CO_IES, NO_IES FROM ({_CUR}) WHERE NO_IES = 'CENTRO UNIVERSITÁRIO DIGITAL DO PLANALTO - UNIDIGITAL'"
+)
+
+COMPUTING_COURSE_CODES_SQL = f"SELECT DISTINCT CO_CURSO, NO_CURSO FROM ({_CUR}) WHERE NO_CURSO LIKE '%COMPUTAÇÃO%'"
+
+RAREST_COMPUTING_NAMES_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY cnt, NO_CURSO) AS INTEGER) AS rank, NO_CURSO, cnt FROM (
+  SELECT NO_CURSO, count(*) AS cnt FROM (SELECT DISTINCT CO_CURSO, NO_CURSO FROM ({_CUR}))
+  WHERE NO_CURSO LIKE '%COMPUTAÇÃO%' GROUP BY NO_CURSO ORDER BY cnt, NO_CURSO LIMIT 100)
+"""
+
+FLOW_ROW_COUNTS_SQL = f"""
+SELECT count(*) AS rows, count(*) FILTER (WHERE CO_MUNICIPIO IS NULL) AS null_municipio,
+       count(*) FILTER (WHERE CO_UF IS NULL) AS null_uf, count(*) FILTER (WHERE CO_REGIAO IS NULL) AS null_regiao
+FROM ({_CUR})
+"""
+
+YEAR_PAIRS_SQL = f"SELECT DISTINCT NU_ANO_INGRESSO, NU_ANO_REFERENCIA FROM ({_CUR})"
+
+AMBIGUOUS_NAMES_SQL = f"""
+SELECT 'institution' AS entity, NO_IES AS name, count(*) AS cnt FROM (SELECT DISTINCT CO_IES, NO_IES FROM ({_CUR})) GROUP BY NO_IES HAVING count(*) > 1
+UNION ALL
+SELECT 'course' AS entity, NO_CURSO AS name, count(*) AS cnt FROM (SELECT DISTINCT CO_CURSO, NO_CURSO FROM ({_CUR})) GROUP BY NO_CURSO HAVING count(*) > 1
+"""
+
+MUNICIPALITY_NULL_SPLIT_SQL = f"SELECT CO_MUNICIPIO IS NULL AS is_null, count(*) AS rows FROM ({_CUR}) GROUP BY 1"
+
+FLOW_PREVIEW_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY CO_CURSO NULLS FIRST, NU_ANO_INGRESSO NULLS FIRST, NU_ANO_REFERENCIA NULLS FIRST) AS INTEGER) AS position,
+       CO_CURSO, NU_ANO_INGRESSO, NU_ANO_REFERENCIA, CO_IES, NO_CURSO, QT_INGRESSANTE, QT_PERMANENCIA, TAP
+FROM ({_CUR}) ORDER BY CO_CURSO NULLS FIRST, NU_ANO_INGRESSO NULLS FIRST, NU_ANO_REFERENCIA NULLS FIRST LIMIT 20
+"""

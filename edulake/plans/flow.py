@@ -173,3 +173,53 @@ def flow_revision_diff(spark: SparkSession, source_dir: str) -> DataFrame:
     return joined.filter(replaced).select(
         *S.FLOW_KEY, "old_arquivo", "new_arquivo", "old_permanencia", "new_permanencia", "old_desistencia", "new_desistencia"
     )
+
+
+# --------------------------------------------------------------------------- reference SQL
+# DuckDB statements over the raw tables registered as views under their names; the tests
+# compare the Spark jobs above with them.
+
+
+def _typed_cell_sql(name: str, type_name: str) -> str:
+    t = f"trim({name})"
+    if type_name == "string":
+        return f"CASE WHEN {name} IS NULL OR {t} = '' OR {t} = 'NaN' THEN NULL ELSE {name} END AS {name}"
+    number = f"regexp_full_match({t}, '[+-]?[0-9]+([.][0-9]+)?')"
+    if type_name == "double":
+        return f"CASE WHEN {number} THEN TRY_CAST({t} AS DOUBLE) END AS {name}"
+    sql_type = "INTEGER" if type_name == "int" else "BIGINT"
+    return f"CASE WHEN {number} THEN TRY_CAST(split_part({t}, '.', 1) AS {sql_type}) END AS {name}"
+
+
+# Every landed sheet row with bronze typing.
+TYPED_ROWS_SQL = "SELECT arquivo, linha, publicado_em, " + ", ".join(_typed_cell_sql(n, t) for n, t in S.SHEET_COLUMNS) + " FROM flow_sheet_rows"
+
+# Bronze: one typed row per distinct (arquivo, linha).
+BRONZE_FLOW_SQL = f"SELECT DISTINCT ON (arquivo, linha) * FROM ({TYPED_ROWS_SQL}) ORDER BY arquivo, linha"
+
+# The current flow rows, with linha kept for comparisons with bronze.
+CURRENT_WITH_LINE_SQL = (
+    "SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY CO_CURSO, NU_ANO_INGRESSO, NU_ANO_REFERENCIA "
+    f"ORDER BY publicado_em DESC, arquivo DESC, linha DESC) AS rn FROM ({TYPED_ROWS_SQL})) WHERE rn = 1"
+)
+
+# The current flow rows: the latest publication per programme cohort and reference year.
+CURRENT_FLOW_ROWS_SQL = f"SELECT {', '.join(CURRENT_COLUMNS)} FROM ({CURRENT_WITH_LINE_SQL})"
+
+# Workbooks with sheet rows landed more than once.
+DUPLICATE_LANDING_SQL = """
+SELECT arquivo, sum(copies) AS rows_landed, count(*) AS distinct_rows, sum(copies) - count(*) AS repeated_rows, max(copies) AS max_copies
+FROM (SELECT arquivo, linha, count(*) AS copies FROM flow_sheet_rows GROUP BY arquivo, linha)
+GROUP BY arquivo HAVING max(copies) > 1
+"""
+
+# Bronze rows superseded by a current row from another sheet row.
+REVISION_DIFF_SQL = f"""
+SELECT b.CO_CURSO, b.NU_ANO_INGRESSO, b.NU_ANO_REFERENCIA, b.arquivo AS old_arquivo, c.arquivo AS new_arquivo,
+       b.QT_PERMANENCIA AS old_permanencia, c.QT_PERMANENCIA AS new_permanencia,
+       b.QT_DESISTENCIA AS old_desistencia, c.QT_DESISTENCIA AS new_desistencia
+FROM ({BRONZE_FLOW_SQL}) b JOIN ({CURRENT_WITH_LINE_SQL}) c
+  ON b.CO_CURSO IS NOT DISTINCT FROM c.CO_CURSO AND b.NU_ANO_INGRESSO IS NOT DISTINCT FROM c.NU_ANO_INGRESSO
+ AND b.NU_ANO_REFERENCIA IS NOT DISTINCT FROM c.NU_ANO_REFERENCIA
+WHERE NOT (b.arquivo IS NOT DISTINCT FROM c.arquivo AND b.linha IS NOT DISTINCT FROM c.linha)
+"""
