@@ -223,3 +223,27 @@ FROM ({BRONZE_FLOW_SQL}) b JOIN ({CURRENT_WITH_LINE_SQL}) c
  AND b.NU_ANO_REFERENCIA IS NOT DISTINCT FROM c.NU_ANO_REFERENCIA
 WHERE NOT (b.arquivo IS NOT DISTINCT FROM c.arquivo AND b.linha IS NOT DISTINCT FROM c.linha)
 """
+
+
+def sheet_cell_types(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The type a landing load would infer for each of the 31 sheet columns, from all landed rows."""
+    from edulake.sources.workbooks import infer_cell_types
+
+    return infer_cell_types(sheet_rows(spark, source_dir), S.SHEET_NAMES)
+
+
+def _cell_type_sql(c: str) -> str:
+    t = f"trim({c})"
+    present = f"NOT ({c} IS NULL OR {t} = '' OR {t} = 'NaN')"
+    is_long = f"(regexp_full_match({t}, '[+-]?[0-9]+([.]0+)?') AND TRY_CAST(split_part({t}, '.', 1) AS BIGINT) IS NOT NULL)"
+    is_dec = f"regexp_full_match({t}, '[+-]?[0-9]+([.][0-9]+)?')"
+    return (
+        f"SELECT '{c}' AS column_name, CASE WHEN count(*) FILTER (WHERE {present}) = 0 THEN 'string' "
+        f"WHEN count(*) FILTER (WHERE {present} AND NOT {is_long}) = 0 THEN 'long' "
+        f"WHEN count(*) FILTER (WHERE {present} AND NOT {is_dec}) = 0 THEN 'double' ELSE 'string' END AS inferred_type, "
+        f"count(*) FILTER (WHERE {present}) AS non_missing, count(*) FILTER (WHERE NOT ({present})) AS missing FROM flow_sheet_rows"
+    )
+
+
+# The inferred type of each sheet column.
+SHEET_CELL_TYPES_SQL = "\nUNION ALL\n".join(_cell_type_sql(c) for c in S.SHEET_NAMES)

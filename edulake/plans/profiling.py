@@ -280,3 +280,53 @@ SELECT measure, group_column, group_value, replace(format('{{:,}}', total), ',',
        CASE WHEN percent IS NULL THEN NULL ELSE printf('%.2f', percent) || '%' END AS percent_text
 FROM ({GROUP_SHARES_SQL.replace("WITH cur AS MATERIALIZED", "WITH cur AS", 1)})
 """
+
+
+def profile_tables(current: DataFrame) -> dict[str, DataFrame]:
+    """Every profiling result of the flow fact, computed from ``current`` (the current rows)."""
+    gold_free = {
+        "null_counts": stats.null_counts(current, S.SHEET_NAMES),
+        "distinct_counts": stats.distinct_counts(current, S.SHEET_NAMES),
+        "category_frequencies": stats.frequencies(current, S.CATEGORY_COLUMNS),
+        "describe": stats.describe(current, S.NUMERIC_COLUMNS),
+        "correlation_matrix": stats.correlation_matrix(current, S.NUMERIC_COLUMNS),
+        "outlier_summary": stats.outlier_summary(current, OUTLIER_COLUMNS),
+        "box_stats": stats.box_stats(current, MEASURES),
+        "grouped_box_stats": stats.grouped_box_stats(current, MEASURES, S.GROUPING_COLUMNS),
+        "group_shares": stats.group_shares(current, MEASURES, S.GROUPING_COLUMNS),
+        "rate_histograms": stats.histogram(current, S.RATE_COLUMNS, HISTOGRAM_BINS),
+        "measure_pair_density": stats.pair_density(current, MEASURES, HISTOGRAM_BINS),
+    }
+    return gold_free
+
+
+def write_profile(spark: SparkSession, current: DataFrame, out_dir: str) -> DataFrame:
+    """Write the current rows once, then every profiling table computed from that stored copy.
+
+    Storing the current rows first cuts the lineage: the eleven profiles scan a Parquet table
+    instead of re-running the merge of all workbooks each. Returns ``table_name, path, rows``.
+    """
+    from edulake.sources.lake import parquet_overwrite, parquet_scan
+
+    base = out_dir.rstrip("/")
+    parquet_overwrite(current, f"{base}/current_rows")
+    stored = parquet_scan(spark, f"{base}/current_rows")
+    paths = {}
+    for name, table in profile_tables(stored).items():
+        paths[name] = f"{base}/{name}"
+        parquet_overwrite(table, paths[name])
+    parts = [
+        parquet_scan(spark, p).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(n).alias("table_name"), F.lit(p).alias("path"), "rows")
+        for n, p in paths.items()
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def flow_profile_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Run the whole profiling workload in one job, writing every result table under the shared folder."""
+    from edulake.sources.tables import run_dir
+
+    return write_profile(spark, current_flow(spark, source_dir), run_dir(spark, "profile"))
