@@ -248,7 +248,8 @@ def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     vy = F.col("syy") - F.col("sy") * F.col("sy") / n
     defined = (F.col("n") >= 2) & (F.col("xlo") < F.col("xhi")) & (F.col("ylo") < F.col("yhi")) & (vx > 0) & (vy > 0)
     raw = F.when(defined, cov / F.sqrt(vx * vy))
-    r = F.when(F.col("i") == F.col("j"), F.when(defined, F.lit(1.0))).otherwise(F.greatest(F.lit(-1.0), F.least(F.lit(1.0), raw)))
+    clamped = F.when(raw.isNotNull(), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), raw)))
+    r = F.when(F.col("i") == F.col("j"), F.when(defined, F.lit(1.0))).otherwise(clamped)
     names = F.array(*[F.lit(c) for c in cols])
     upper = sums.select(F.col("i"), F.col("j"), F.col("n"), r.alias("r"))
     both = upper.unionByName(upper.filter(F.col("i") != F.col("j")).select(F.col("j").alias("i"), F.col("i").alias("j"), "n", "r"))
