@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from edulake import schemas as S
 from edulake.operators import explore
-from edulake.plans.flow import current_flow, flow_gold, flow_silver
+from edulake.plans.flow import current_flow, gold_flow, silver_from_sources
 from edulake.plans.flow import CURRENT_FLOW_ROWS_SQL as _CUR
 
 # The institution name inspected by default: a name shared by several institution codes.
@@ -23,22 +23,22 @@ def flow_rows_missing_state(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def institution_codes_for_name(spark: SparkSession, source_dir: str, name: str = DEFAULT_INSTITUTION_NAME) -> DataFrame:
     """Distinct institution code and name pairs whose name equals ``name`` exactly."""
-    return explore.codes_for_name(current_flow(spark, source_dir), "CO_IES", "NO_IES", name)
+    return explore.codes_for_name(current_flow(spark, source_dir, ["CO_IES", "NO_IES"]), "CO_IES", "NO_IES", name)
 
 
 def computing_course_codes(spark: SparkSession, source_dir: str, pattern: str = COMPUTING_PATTERN) -> DataFrame:
     """Distinct programme code and name pairs whose name matches ``pattern`` (SQL ``LIKE``)."""
-    return explore.filter_like(current_flow(spark, source_dir), "NO_CURSO", pattern).select("CO_CURSO", "NO_CURSO").distinct()
+    return explore.filter_like(current_flow(spark, source_dir, ["NO_CURSO"]), "NO_CURSO", pattern).select("CO_CURSO", "NO_CURSO").distinct()
 
 
 def rarest_computing_course_names(spark: SparkSession, source_dir: str, pattern: str = COMPUTING_PATTERN, k: int = 100) -> DataFrame:
     """The ``k`` computing programme names carried by the fewest distinct programme codes."""
-    return explore.rarest_names(current_flow(spark, source_dir), "CO_CURSO", "NO_CURSO", pattern, k)
+    return explore.rarest_names(current_flow(spark, source_dir, ["NO_CURSO"]), "CO_CURSO", "NO_CURSO", pattern, k)
 
 
 def flow_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Current rows in total and those missing municipality, state or region, in one pass."""
-    return current_flow(spark, source_dir).agg(
+    return current_flow(spark, source_dir, ["CO_MUNICIPIO", "CO_UF", "CO_REGIAO"]).agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_if(F.col("CO_MUNICIPIO").isNull()).alias("null_municipio"),
         F.count_if(F.col("CO_UF").isNull()).alias("null_uf"),
@@ -48,7 +48,7 @@ def flow_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def entry_reference_year_pairs(spark: SparkSession, source_dir: str) -> DataFrame:
     """Distinct entry and reference year pairs, NULL included."""
-    return explore.distinct_values(current_flow(spark, source_dir), ["NU_ANO_INGRESSO", "NU_ANO_REFERENCIA"])
+    return explore.distinct_values(current_flow(spark, source_dir, []), ["NU_ANO_INGRESSO", "NU_ANO_REFERENCIA"])
 
 
 # Gold attributes counted by code and label: attribute -> (code column, label column or None).
@@ -64,7 +64,7 @@ GOLD_COUNTED = {
 
 def gold_code_label_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Gold rows per code and label of six attributes, NULL groups kept, in one scan of gold."""
-    gold = flow_gold(spark, source_dir)
+    gold = gold_flow(silver_from_sources(spark, source_dir, ["TP_CATEGORIA_ADMINISTRATIVA", "TP_ORGANIZACAO_ACADEMICA", "TP_GRAU_ACADEMICO", "TP_MODALIDADE_ENSINO", "CO_REGIAO"]))
     items = [
         F.struct(
             F.lit(attr).alias("attribute"),
@@ -79,7 +79,7 @@ def gold_code_label_counts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def ambiguous_names(spark: SparkSession, source_dir: str) -> DataFrame:
     """Institution and programme names shared by more than one code: ``entity, name, cnt``."""
-    cur = current_flow(spark, source_dir)
+    cur = current_flow(spark, source_dir, ["CO_IES", "NO_IES", "NO_CURSO"])
     inst = explore.ambiguous_names(cur, "CO_IES", "NO_IES").select(F.lit("institution").alias("entity"), F.col("NO_IES").alias("name"), "cnt")
     course = explore.ambiguous_names(cur, "CO_CURSO", "NO_CURSO").select(F.lit("course").alias("entity"), F.col("NO_CURSO").alias("name"), "cnt")
     return inst.unionByName(course)
@@ -87,12 +87,12 @@ def ambiguous_names(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def municipality_null_split(spark: SparkSession, source_dir: str) -> DataFrame:
     """Current rows split by whether the municipality code is missing."""
-    return explore.null_split(current_flow(spark, source_dir), "CO_MUNICIPIO")
+    return explore.null_split(current_flow(spark, source_dir, ["CO_MUNICIPIO"]), "CO_MUNICIPIO")
 
 
 def region_code_listing(spark: SparkSession, source_dir: str) -> DataFrame:
     """Distinct region codes and names of the silver flow, numbered in ascending order, NULL first."""
-    pairs = explore.distinct_values(flow_silver(spark, source_dir), ["codigo_regiao_geografica_curso", "nome_regiao_geografica_curso"])
+    pairs = explore.distinct_values(silver_from_sources(spark, source_dir, ["CO_REGIAO"]), ["codigo_regiao_geografica_curso", "nome_regiao_geografica_curso"])
     from pyspark.sql import Window
 
     w = Window.orderBy(F.col("codigo_regiao_geografica_curso").asc_nulls_first(), F.col("nome_regiao_geografica_curso").asc_nulls_first())
@@ -104,7 +104,7 @@ PREVIEW_COLUMNS = ["CO_CURSO", "NU_ANO_INGRESSO", "NU_ANO_REFERENCIA", "CO_IES",
 
 def flow_preview(spark: SparkSession, source_dir: str, n: int = 20) -> DataFrame:
     """The first ``n`` current rows by programme, entry year and reference year (NULL first)."""
-    cur = current_flow(spark, source_dir).select(*PREVIEW_COLUMNS)
+    cur = current_flow(spark, source_dir, PREVIEW_COLUMNS).select(*PREVIEW_COLUMNS)
     order = [F.col(k).asc_nulls_first() for k in S.FLOW_KEY]
     return explore.preview(cur, n, order)
 

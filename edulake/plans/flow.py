@@ -26,11 +26,21 @@ def sheet_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     return spread(read_table(spark, source_dir, "flow_sheet_rows"), by=["arquivo", "linha"])
 
 
-def typed_rows(rows: DataFrame) -> DataFrame:
-    """Bronze typing of every landed row (repeats kept): provenance, then the 31 typed sheet columns."""
+def _sheet_subset(columns) -> list[str]:
+    """The sheet columns to carry, in sheet order: the key always, plus ``columns`` (default: all)."""
+    if columns is None:
+        return list(S.SHEET_NAMES)
+    wanted = set(columns) | set(S.FLOW_KEY)
+    return [c for c in S.SHEET_NAMES if c in wanted]
+
+
+def typed_rows(rows: DataFrame, columns=None) -> DataFrame:
+    """Bronze typing of every landed row (repeats kept): provenance, then the typed sheet columns
+    (all 31, or the key and ``columns`` only, so the scan reads no other column)."""
+    names = _sheet_subset(columns)
     return rows.select(
         *[F.col(c) for c in S.PROVENANCE],
-        *[typed_cell(n, t).alias(n) for n, t in S.SHEET_COLUMNS],
+        *[typed_cell(n, S.SHEET_TYPES[n]).alias(n) for n in names],
     )
 
 
@@ -50,16 +60,22 @@ def current_rows(typed: DataFrame, keep_line: bool = False) -> DataFrame:
     row was landed once or twice, so no separate de-duplication pass is needed. ``keep_line`` also
     returns the kept row's ``linha``.
     """
-    others = [c for c in S.SHEET_NAMES if c not in S.FLOW_KEY]
+    others = [c for c in S.SHEET_NAMES if c not in S.FLOW_KEY and c in typed.columns]
     latest = latest_per_key(
         typed, key=S.FLOW_KEY, order=["publicado_em", "arquivo", "linha"], columns=["publicado_em", "arquivo", "linha", *others]
     )
-    return latest.select(*CURRENT_COLUMNS, *(["linha"] if keep_line else []))
+    out = [c for c in CURRENT_COLUMNS if c in latest.columns]
+    return latest.select(*out, *(["linha"] if keep_line else []))
 
 
-def current_flow(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The current flow rows built from the raw sheet rows under ``source_dir``."""
-    return current_rows(typed_rows(sheet_rows(spark, source_dir)))
+def current_flow(spark: SparkSession, source_dir: str, columns=None) -> DataFrame:
+    """The current flow rows built from the raw sheet rows under ``source_dir``.
+
+    ``columns`` names the sheet columns the caller needs (the key is always kept); the others are
+    never read, typed or shuffled. Which row wins depends only on the key and the publication
+    order, so the rows are the same whatever columns are asked for.
+    """
+    return current_rows(typed_rows(sheet_rows(spark, source_dir), columns))
 
 
 def silver_flow(current: DataFrame, states: DataFrame, municipalities: DataFrame) -> DataFrame:
@@ -79,6 +95,8 @@ def silver_flow(current: DataFrame, states: DataFrame, municipalities: DataFrame
     )
     out = []
     for bronze, silver in S.SILVER_FLOW_NAMES.items():
+        if bronze not in current.columns:
+            continue
         out.append(F.col(bronze).alias(silver))
         if silver in S.SILVER_JOINED_NAMES:
             name, source = S.SILVER_JOINED_NAMES[silver]
@@ -99,11 +117,14 @@ def gold_flow(silver: DataFrame) -> DataFrame:
     return silver.select(out)
 
 
-def silver_from_sources(spark: SparkSession, source_dir: str) -> DataFrame:
+def silver_from_sources(spark: SparkSession, source_dir: str, columns=None) -> DataFrame:
+    """Silver flow from the raw inputs; ``columns`` (bronze names) narrows the fact as in :func:`current_flow`,
+    and the joins always run, since a repeated dimension key repeats fact rows."""
     resp = geography.responses(spark, source_dir)
     states = geography.silver_states(geography.bronze_states(resp))
-    munis = geography.silver_municipalities(geography.bronze_municipalities_with_source(resp))
-    return silver_flow(current_flow(spark, source_dir), states, munis)
+    munis = geography.municipality_names(resp)
+    needed = None if columns is None else list(set(columns) | {"CO_UF", "CO_MUNICIPIO"})
+    return silver_flow(current_flow(spark, source_dir, needed), states, munis)
 
 
 # --------------------------------------------------------------------------- reports
@@ -153,14 +174,15 @@ def flow_revision_diff(spark: SparkSession, source_dir: str) -> DataFrame:
     together); adaptive execution splits a key that is much larger than the others.
     """
     rows = sheet_rows(spark, source_dir)
-    old = bronze_flow(rows).select(
+    measures = ["QT_PERMANENCIA", "QT_DESISTENCIA"]
+    old = typed_rows(rows.dropDuplicates(["arquivo", "linha"]), measures).select(
         *S.FLOW_KEY,
         F.col("arquivo").alias("old_arquivo"),
         F.col("linha").alias("old_linha"),
         F.col("QT_PERMANENCIA").alias("old_permanencia"),
         F.col("QT_DESISTENCIA").alias("old_desistencia"),
     )
-    new = current_rows(typed_rows(rows), keep_line=True).select(
+    new = current_rows(typed_rows(rows, measures), keep_line=True).select(
         *[F.col(k).alias(f"new_{k}") for k in S.FLOW_KEY],
         F.col("arquivo").alias("new_arquivo"),
         F.col("linha").alias("new_linha"),

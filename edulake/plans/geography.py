@@ -89,6 +89,19 @@ def silver_municipalities(bronze_with_source: DataFrame) -> DataFrame:
     return flatten_structs(latest, S.SILVER_MUNICIPALITY_COLUMNS)
 
 
+def municipality_names(responses: DataFrame) -> DataFrame:
+    """``municipio_id, municipio_nome`` of the silver municipality dimension, reading only those two
+    fields of the feed: the same rows as :func:`silver_municipalities` for the two columns, at a
+    fraction of the parsing cost. Used where the fact only needs names."""
+    from pyspark.sql import types as T
+
+    record = T.StructType([T.StructField("id", T.LongType()), T.StructField("nome", T.StringType())])
+    best = latest_valid(responses.filter(F.col("feed") == MUNICIPALITY_FEED), ["url"], "municipality")
+    records = json_records(best, "body", record, keep=["response_id", "requested_at"])
+    latest = latest_per_key(records, key=["id"], order=["requested_at", "response_id"], columns=["nome"])
+    return latest.select(F.col("id").alias("municipio_id"), F.col("nome").alias("municipio_nome"))
+
+
 # --------------------------------------------------------------------------- reports
 
 

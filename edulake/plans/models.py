@@ -56,7 +56,7 @@ def dropout_rate_model(spark: SparkSession, source_dir: str, max_iter: int = 20,
     from pyspark.ml.feature import OneHotEncoder, VectorAssembler
     from pyspark.ml.regression import GBTRegressor
 
-    data = final_dropout(current_flow(spark, source_dir))
+    data = final_dropout(current_flow(spark, source_dir, [*CATEGORICAL, "TDA"]))
     codes = [F.coalesce(F.col(c), F.lit(-1)).cast("int") + 1 for c in CATEGORICAL]
     data = data.select(*COHORT, *[c.alias(f"{n}_code") for c, n in zip(codes, CATEGORICAL)], "label")
     data = data.withColumn("split", F.when(hash_uniform(["CO_CURSO"], SEED) < TEST_FRACTION, F.lit("test")).otherwise(F.lit("train")))
@@ -101,7 +101,7 @@ def programme_rate_clusters(spark: SparkSession, source_dir: str, k: int = 6, ye
 
     feats = [f"{r}_{j}" for r in RATES for j in range(years)]
     ensure_checkpoint_dir(spark)
-    traj = trajectories(current_flow(spark, source_dir), years).checkpoint()
+    traj = trajectories(current_flow(spark, source_dir, RATES), years).checkpoint()
     vec = VectorAssembler(inputCols=feats, outputCol="features").transform(traj)
     model = KMeans(k=k, seed=SEED, featuresCol="features", predictionCol="cluster").fit(vec)
     assigned = model.transform(vec)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from edulake import schemas as S
 from edulake.functions.formatting import format_count, format_percent
 from edulake.operators import stats
-from edulake.plans.flow import current_flow, flow_gold
+from edulake.plans.flow import current_flow, gold_flow, silver_from_sources
 from edulake.plans.flow import CURRENT_FLOW_ROWS_SQL as _CUR
 
 MEASURES = S.COUNT_COLUMNS
@@ -30,35 +30,35 @@ def flow_distinct_counts_approx(spark: SparkSession, source_dir: str) -> DataFra
 
 
 def category_frequencies(spark: SparkSession, source_dir: str) -> DataFrame:
-    return stats.frequencies(current_flow(spark, source_dir), S.CATEGORY_COLUMNS)
+    return stats.frequencies(current_flow(spark, source_dir, S.CATEGORY_COLUMNS), S.CATEGORY_COLUMNS)
 
 
 def flow_describe(spark: SparkSession, source_dir: str) -> DataFrame:
-    return stats.describe(current_flow(spark, source_dir), S.NUMERIC_COLUMNS)
+    return stats.describe(current_flow(spark, source_dir, S.NUMERIC_COLUMNS), S.NUMERIC_COLUMNS)
 
 
 def flow_quantiles_approx(spark: SparkSession, source_dir: str) -> DataFrame:
-    return stats.approx_quartiles(current_flow(spark, source_dir), OUTLIER_COLUMNS)
+    return stats.approx_quartiles(current_flow(spark, source_dir, OUTLIER_COLUMNS), OUTLIER_COLUMNS)
 
 
 def flow_correlation_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
-    return stats.correlation_matrix(current_flow(spark, source_dir), S.NUMERIC_COLUMNS)
+    return stats.correlation_matrix(current_flow(spark, source_dir, S.NUMERIC_COLUMNS), S.NUMERIC_COLUMNS)
 
 
 def flow_outlier_summary(spark: SparkSession, source_dir: str) -> DataFrame:
-    return stats.outlier_summary(current_flow(spark, source_dir), OUTLIER_COLUMNS)
+    return stats.outlier_summary(current_flow(spark, source_dir, OUTLIER_COLUMNS), OUTLIER_COLUMNS)
 
 
 def flow_outlier_rows(spark: SparkSession, source_dir: str, column: str = "QT_INGRESSANTE", k: float = 1.5) -> DataFrame:
-    return stats.outlier_rows(current_flow(spark, source_dir), column, k, keep=[*S.FLOW_KEY, "CO_IES"])
+    return stats.outlier_rows(current_flow(spark, source_dir, [column, "CO_IES"]), column, k, keep=[*S.FLOW_KEY, "CO_IES"])
 
 
 def flow_box_stats(spark: SparkSession, source_dir: str) -> DataFrame:
-    return stats.box_stats(current_flow(spark, source_dir), MEASURES)
+    return stats.box_stats(current_flow(spark, source_dir, MEASURES), MEASURES)
 
 
 def flow_grouped_box_stats(spark: SparkSession, source_dir: str) -> DataFrame:
-    return stats.grouped_box_stats(current_flow(spark, source_dir), MEASURES, S.GROUPING_COLUMNS)
+    return stats.grouped_box_stats(current_flow(spark, source_dir, MEASURES + S.GROUPING_COLUMNS), MEASURES, S.GROUPING_COLUMNS)
 
 
 def flow_group_shares(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -66,21 +66,21 @@ def flow_group_shares(spark: SparkSession, source_dir: str) -> DataFrame:
 
     Entrants repeat on every reference year of a cohort and are summed as published.
     """
-    return stats.group_shares(current_flow(spark, source_dir), MEASURES, S.GROUPING_COLUMNS)
+    return stats.group_shares(current_flow(spark, source_dir, MEASURES + S.GROUPING_COLUMNS), MEASURES, S.GROUPING_COLUMNS)
 
 
 def entrant_share_by_region(spark: SparkSession, source_dir: str) -> DataFrame:
     """Entrants per named region of the gold table and their percent of all named regions."""
-    gold = flow_gold(spark, source_dir)
+    gold = gold_flow(silver_from_sources(spark, source_dir, ["QT_INGRESSANTE"]))
     return stats.group_share(gold, "quantidade_ingressante_curso", "nome_regiao_geografica_curso", total="entrants")
 
 
 def rate_histograms(spark: SparkSession, source_dir: str, bins: int = HISTOGRAM_BINS) -> DataFrame:
-    return stats.histogram(current_flow(spark, source_dir), S.RATE_COLUMNS, bins)
+    return stats.histogram(current_flow(spark, source_dir, S.RATE_COLUMNS), S.RATE_COLUMNS, bins)
 
 
 def measure_pair_density(spark: SparkSession, source_dir: str, bins: int = HISTOGRAM_BINS) -> DataFrame:
-    return stats.pair_density(current_flow(spark, source_dir), MEASURES, bins)
+    return stats.pair_density(current_flow(spark, source_dir, MEASURES), MEASURES, bins)
 
 
 def rounded_describe(described: DataFrame, two_places: list[str]) -> DataFrame:
@@ -94,7 +94,7 @@ def rounded_describe(described: DataFrame, two_places: list[str]) -> DataFrame:
 
 
 def flow_describe_rounded(spark: SparkSession, source_dir: str) -> DataFrame:
-    return rounded_describe(stats.describe(current_flow(spark, source_dir), S.NUMERIC_COLUMNS), OUTLIER_COLUMNS)
+    return rounded_describe(stats.describe(current_flow(spark, source_dir, S.NUMERIC_COLUMNS), S.NUMERIC_COLUMNS), OUTLIER_COLUMNS)
 
 
 def formatted_frequencies(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -123,7 +123,7 @@ def cohort_year_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     """Programmes and summed counts per entry year and reference year: the cohorts' trajectories."""
     names = ["entrants", "still_enrolled", "graduates", "dropouts", "deaths"]
     return (
-        current_flow(spark, source_dir)
+        current_flow(spark, source_dir, S.COUNT_COLUMNS)
         .groupBy("NU_ANO_INGRESSO", "NU_ANO_REFERENCIA")
         .agg(
             F.count(F.lit(1)).alias("programmes"),

@@ -33,13 +33,13 @@ def hot_keys(df: DataFrame, cols: list[str], threshold: float) -> DataFrame:
 
 def hot_key_report(spark: SparkSession, source_dir: str, threshold: float = 0.01) -> DataFrame:
     """Join and grouping keys of the current rows whose single values hold at least ``threshold`` of the rows."""
-    return hot_keys(current_flow(spark, source_dir), HOT_KEY_COLUMNS, threshold)
+    return hot_keys(current_flow(spark, source_dir, HOT_KEY_COLUMNS), HOT_KEY_COLUMNS, threshold)
 
 
 def _dimensions(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame]:
     resp = geography.responses(spark, source_dir)
     states = geography.silver_states(geography.bronze_states(resp))
-    munis = geography.silver_municipalities(geography.bronze_municipalities_with_source(resp))
+    munis = geography.municipality_names(resp)
     return states, munis
 
 
@@ -49,7 +49,7 @@ def fact_dimension_orphans(spark: SparkSession, source_dir: str) -> DataFrame:
     The fact is reduced to one row per code before the anti joins, so the joins see only
     distinct codes however large the fact is.
     """
-    cur = current_flow(spark, source_dir)
+    cur = current_flow(spark, source_dir, ["CO_UF", "CO_MUNICIPIO"])
     states, munis = _dimensions(spark, source_dir)
     uf = cur.filter(F.col("CO_UF").isNotNull()).groupBy("CO_UF").agg(F.count(F.lit(1)).alias("rows"))
     mu = cur.filter(F.col("CO_MUNICIPIO").isNotNull()).groupBy("CO_MUNICIPIO").agg(F.count(F.lit(1)).alias("rows"))
@@ -64,7 +64,7 @@ def fact_dimension_orphans(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def region_code_mismatch(spark: SparkSession, source_dir: str) -> DataFrame:
     """Flow rows whose region code disagrees with their state's region, per (state, code, state region)."""
-    cur = current_flow(spark, source_dir)
+    cur = current_flow(spark, source_dir, ["CO_UF", "CO_REGIAO"])
     states, _ = _dimensions(spark, source_dir)
     pairs = cur.filter(F.col("CO_UF").isNotNull() & F.col("CO_REGIAO").isNotNull()).groupBy("CO_UF", "CO_REGIAO").agg(F.count(F.lit(1)).alias("rows"))
     regions = states.filter(F.col("regiao_id").isNotNull()).select("estado_id", "regiao_id").distinct()
@@ -77,7 +77,7 @@ def region_code_mismatch(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _institution_pairs(spark: SparkSession, source_dir: str) -> DataFrame:
-    return current_flow(spark, source_dir).filter(F.col("CO_IES").isNotNull() & F.col("NO_IES").isNotNull()).select("CO_IES", "NO_IES").distinct()
+    return current_flow(spark, source_dir, ["CO_IES", "NO_IES"]).filter(F.col("CO_IES").isNotNull() & F.col("NO_IES").isNotNull()).select("CO_IES", "NO_IES").distinct()
 
 
 def institution_name_variants(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -93,14 +93,14 @@ def institution_name_variants(spark: SparkSession, source_dir: str) -> DataFrame
 def institution_entity_components(spark: SparkSession, source_dir: str) -> DataFrame:
     """Institution codes grouped into entities: codes linked through shared names, transitively."""
     pairs = _institution_pairs(spark, source_dir)
-    codes = current_flow(spark, source_dir).filter(F.col("CO_IES").isNotNull()).select("CO_IES").distinct()
+    codes = current_flow(spark, source_dir, ["CO_IES"]).filter(F.col("CO_IES").isNotNull()).select("CO_IES").distinct()
     comp = bipartite_components(pairs, "CO_IES", "NO_IES", nodes=codes)
     return comp.select(F.col("node").alias("CO_IES"), "component", "component_size")
 
 
 def heavy_institutions_approx(spark: SparkSession, source_dir: str, threshold: float = 0.01) -> DataFrame:
     """Institutions holding at least ``threshold`` of the current rows, from bounded-memory summaries."""
-    return heavy_hitters(current_flow(spark, source_dir).select("CO_IES"), "CO_IES", threshold)
+    return heavy_hitters(current_flow(spark, source_dir, ["CO_IES"]).select("CO_IES"), "CO_IES", threshold)
 
 
 SAMPLE_COLUMNS = [*S.FLOW_KEY, "CO_REGIAO", "QT_INGRESSANTE", "QT_PERMANENCIA"]
@@ -109,7 +109,7 @@ SAMPLE_COLUMNS = [*S.FLOW_KEY, "CO_REGIAO", "QT_INGRESSANTE", "QT_PERMANENCIA"]
 def entrant_stratified_sample(spark: SparkSession, source_dir: str, fraction: float = 0.01, seed: int = 20240601) -> DataFrame:
     """A reproducible sample of the current rows: each row kept with probability ``fraction`` in
     every region stratum, chosen by a hash of its key and ``seed``."""
-    return bernoulli_sample(current_flow(spark, source_dir).select(*SAMPLE_COLUMNS), S.FLOW_KEY, fraction, seed)
+    return bernoulli_sample(current_flow(spark, source_dir, SAMPLE_COLUMNS).select(*SAMPLE_COLUMNS), S.FLOW_KEY, fraction, seed)
 
 
 # --------------------------------------------------------------------------- reference SQL
