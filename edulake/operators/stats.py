@@ -149,69 +149,91 @@ def approx_quartiles(df: DataFrame, cols: Sequence[str], accuracy: int = 10000)
 
 
 def _comoment_batches(n_cols: int):
-    """Per-partition co-moment accumulator for :func:`correlation_matrix` (runs inside tasks)."""
+    """Per-partition co-moments of every column pair (runs inside tasks).
+
+    For each pair, over the rows where both values are present: the count, both means, the
+    centred sums of squares and of cross products, and both minima and maxima. Each Arrow batch is
+    shifted by its column means before the matrix products (so sums stay small), and batches are
+    merged with the parallel-variance update, which is exact up to rounding.
+    """
+
+    def moments(batch):
+        import numpy as np
+
+        x = np.column_stack([batch.column(i).to_numpy(zero_copy_only=False).astype("float64") for i in range(n_cols)])
+        present = ~np.isnan(x)
+        m = present.astype("float64")
+        with np.errstate(all="ignore"):
+            shift = np.nan_to_num(np.nanmean(np.where(present, x, np.nan), axis=0))
+        z = np.where(present, x - shift, 0.0)
+        n = m.T @ m
+        with np.errstate(all="ignore"):
+            mzx = np.where(n > 0, (z.T @ m) / n, 0.0)
+            mzy = np.where(n > 0, (m.T @ z) / n, 0.0)
+        cxy = z.T @ z - n * mzx * mzy
+        cxx = (z * z).T @ m - n * mzx * mzx
+        cyy = m.T @ (z * z) - n * mzy * mzy
+        lo = np.full((n_cols, n_cols), np.inf)
+        hi = np.full((n_cols, n_cols), -np.inf)
+        for j in range(n_cols):
+            rows = present[:, j]
+            if rows.any():
+                sub, seen = x[rows], present[rows]
+                lo[:, j] = np.where(seen, sub, np.inf).min(axis=0)
+                hi[:, j] = np.where(seen, sub, -np.inf).max(axis=0)
+        return {"n": n, "mx": mzx + shift[:, None], "my": mzy + shift[None, :], "cxx": cxx, "cyy": cyy, "cxy": cxy, "lo": lo, "hi": hi}
+
+    def merge(a, b):
+        import numpy as np
+
+        n = a["n"] + b["n"]
+        with np.errstate(all="ignore"):
+            w = np.where(n > 0, a["n"] * b["n"] / n, 0.0)
+            fb = np.where(n > 0, b["n"] / n, 0.0)
+        dx, dy = b["mx"] - a["mx"], b["my"] - a["my"]
+        return {
+            "n": n,
+            "mx": a["mx"] + dx * fb,
+            "my": a["my"] + dy * fb,
+            "cxx": a["cxx"] + b["cxx"] + dx * dx * w,
+            "cyy": a["cyy"] + b["cyy"] + dy * dy * w,
+            "cxy": a["cxy"] + b["cxy"] + dx * dy * w,
+            "lo": np.minimum(a["lo"], b["lo"]),
+            "hi": np.maximum(a["hi"], b["hi"]),
+        }
 
     def run(batches):
         import numpy as np
         import pyarrow as pa
 
-        k = n_cols
         acc = None
         for batch in batches:
-            if batch.num_rows == 0:
-                continue
-            x = np.column_stack([batch.column(i).to_numpy(zero_copy_only=False).astype("float64") for i in range(k)])
-            shift = np.column_stack([batch.column(k + i).to_numpy(zero_copy_only=False).astype("float64") for i in range(k)])
-            present = ~np.isnan(x)
-            m = present.astype("float64")
-            z = np.where(present, x - np.nan_to_num(shift), 0.0)
-            part = {
-                "n": m.T @ m,
-                "sx": z.T @ m,
-                "sxx": (z * z).T @ m,
-                "sxy": z.T @ z,
-            }
-            lo = np.full((k, k), np.inf)
-            hi = np.full((k, k), -np.inf)
-            for j in range(k):
-                rows = present[:, j]
-                if rows.any():
-                    sub, seen = x[rows], present[rows]
-                    lo[:, j] = np.where(seen, sub, np.inf).min(axis=0)
-                    hi[:, j] = np.where(seen, sub, -np.inf).max(axis=0)
-            part["lo"], part["hi"] = lo, hi
-            if acc is None:
-                acc = part
-            else:
-                for key in ("n", "sx", "sxx", "sxy"):
-                    acc[key] = acc[key] + part[key]
-                acc["lo"] = np.minimum(acc["lo"], part["lo"])
-                acc["hi"] = np.maximum(acc["hi"], part["hi"])
+            if batch.num_rows:
+                part = moments(batch)
+                acc = part if acc is None else merge(acc, part)
         if acc is None:
             return
-        ii, jj = np.triu_indices(k)
-        yield pa.RecordBatch.from_arrays(
-            [
-                pa.array(ii.astype("int32")),
-                pa.array(jj.astype("int32")),
-                pa.array(acc["n"][ii, jj].astype("int64")),
-                pa.array(acc["sx"][ii, jj]),
-                pa.array(acc["sx"][jj, ii]),
-                pa.array(acc["sxx"][ii, jj]),
-                pa.array(acc["sxx"][jj, ii]),
-                pa.array(acc["sxy"][ii, jj]),
-                pa.array(acc["lo"][ii, jj]),
-                pa.array(acc["hi"][ii, jj]),
-                pa.array(acc["lo"][jj, ii]),
-                pa.array(acc["hi"][jj, ii]),
-            ],
-            names=["i", "j", "n", "sx", "sy", "sxx", "syy", "sxy", "xlo", "xhi", "ylo", "yhi"],
-        )
+        ii, jj = np.triu_indices(n_cols)
+        cols = {
+            "i": ii.astype("int32"),
+            "j": jj.astype("int32"),
+            "n": acc["n"][ii, jj].astype("int64"),
+            "mx": acc["mx"][ii, jj],
+            "my": acc["my"][ii, jj],
+            "cxx": acc["cxx"][ii, jj],
+            "cyy": acc["cyy"][ii, jj],
+            "cxy": acc["cxy"][ii, jj],
+            "xlo": acc["lo"][ii, jj],
+            "xhi": acc["hi"][ii, jj],
+            "ylo": acc["lo"][jj, ii],
+            "yhi": acc["hi"][jj, ii],
+        }
+        yield pa.RecordBatch.from_pydict({k: pa.array(v) for k, v in cols.items()})
 
     return run
 
 
-_COMOMENT_SCHEMA = "i int, j int, n bigint, sx double, sy double, sxx double, syy double, sxy double, xlo double, xhi double, ylo double, yhi double"
+_COMOMENT_SCHEMA = "i int, j int, n bigint, mx double, my double, cxx double, cyy double, cxy double, xlo double, xhi double, ylo double, yhi double"
 
 
 def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
@@ -219,33 +241,34 @@ def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 
     Output ``x, y, n, r``. Pairwise deletion makes every pair's moments depend on which rows the
     other column has, so the moments of all pairs are taken as matrix products: each task turns
-    its Arrow batches into ``k x k`` co-moment matrices with NumPy (values shifted by the column
-    means of a first pass, for precision) and emits one row per pair; one small aggregation adds
-    the partitions up. ``r`` is NULL when fewer than two rows remain or either column is constant
-    over them (detected exactly from per-pair minima and maxima), clamped to [-1, 1], and exactly
-    1 on the diagonal.
+    its Arrow batches into ``k x k`` centred co-moment matrices with NumPy and emits one row per
+    pair; the partitions are then merged exactly in Spark (pooled means, then centred sums plus the
+    between-partition terms), in tables of ``tasks x pairs`` rows. One scan of the input. ``r`` is
+    NULL when fewer than two rows remain or either column is constant over them (detected exactly
+    from per-pair minima and maxima), clamped to [-1, 1], and exactly 1 on the diagonal.
     """
     cols = list(cols)
     k = len(cols)
-    means = df.agg(*[F.avg(_d(c)).alias(f"m{i}") for i, c in enumerate(cols)])
-    wide = df.select(*[_d(c).alias(f"x{i}") for i, c in enumerate(cols)]).crossJoin(F.broadcast(means))
-    parts = wide.mapInArrow(_comoment_batches(k), _COMOMENT_SCHEMA)
-    sums = parts.groupBy("i", "j").agg(
-        F.sum("n").alias("n"),
-        F.sum("sx").alias("sx"),
-        F.sum("sy").alias("sy"),
-        F.sum("sxx").alias("sxx"),
-        F.sum("syy").alias("syy"),
-        F.sum("sxy").alias("sxy"),
+    wide = df.select(*[_d(c).alias(f"x{i}") for i, c in enumerate(cols)])
+    parts = wide.mapInArrow(_comoment_batches(k), _COMOMENT_SCHEMA).filter(F.col("n") > 0)
+    pooled = parts.groupBy("i", "j").agg(
+        F.sum("n").alias("pooled_n"),
+        (F.sum(F.col("n") * F.col("mx")) / F.sum("n")).alias("pooled_mx"),
+        (F.sum(F.col("n") * F.col("my")) / F.sum("n")).alias("pooled_my"),
+    )
+    dx = F.col("mx") - F.col("pooled_mx")
+    dy = F.col("my") - F.col("pooled_my")
+    sums = parts.join(F.broadcast(pooled), ["i", "j"]).groupBy("i", "j").agg(
+        F.first("pooled_n").alias("n"),
+        F.sum(F.col("cxy") + F.col("n") * dx * dy).alias("cov"),
+        F.sum(F.col("cxx") + F.col("n") * dx * dx).alias("vx"),
+        F.sum(F.col("cyy") + F.col("n") * dy * dy).alias("vy"),
         F.min("xlo").alias("xlo"),
         F.max("xhi").alias("xhi"),
         F.min("ylo").alias("ylo"),
         F.max("yhi").alias("yhi"),
     )
-    n = F.col("n").cast("double")
-    cov = F.col("sxy") - F.col("sx") * F.col("sy") / n
-    vx = F.col("sxx") - F.col("sx") * F.col("sx") / n
-    vy = F.col("syy") - F.col("sy") * F.col("sy") / n
+    cov, vx, vy = F.col("cov"), F.col("vx"), F.col("vy")
     defined = (F.col("n") >= 2) & (F.col("xlo") < F.col("xhi")) & (F.col("ylo") < F.col("yhi")) & (vx > 0) & (vy > 0)
     raw = F.when(defined, cov / F.sqrt(vx * vy))
     clamped = F.when(raw.isNotNull(), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), raw)))
@@ -254,9 +277,10 @@ def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     upper = sums.select(F.col("i"), F.col("j"), F.col("n"), r.alias("r"))
     both = upper.unionByName(upper.filter(F.col("i") != F.col("j")).select(F.col("j").alias("i"), F.col("i").alias("j"), "n", "r"))
     pairs = both.select(F.element_at(names, F.col("i") + 1).alias("x"), F.element_at(names, F.col("j") + 1).alias("y"), "n", "r")
-    # Pairs without any present row never reach the sums; give them n = 0 and r NULL.
-    grid = means.select(F.explode(names).alias("x")).crossJoin(means.select(F.explode(names).alias("y")))
-    return grid.join(pairs, ["x", "y"], "left").select("x", "y", F.coalesce("n", F.lit(0)).cast("bigint").alias("n"), "r")
+    # Pairs without any row where both are present never reach the sums: n = 0 and r NULL.
+    spark = df.sparkSession
+    grid = spark.createDataFrame([(a, b) for a in cols for b in cols], "x string, y string")
+    return grid.join(F.broadcast(pairs), ["x", "y"], "left").select("x", "y", F.coalesce("n", F.lit(0)).cast("bigint").alias("n"), "r")
 
 
 # --------------------------------------------------------------------------- fences, outliers, boxes

@@ -45,8 +45,14 @@ def typed_rows(rows: DataFrame, columns=None) -> DataFrame:
 
 
 def bronze_flow(rows: DataFrame) -> DataFrame:
-    """Bronze flow: one typed row per distinct ``(arquivo, linha)``; repeated landings count once."""
-    return typed_rows(rows.dropDuplicates(["arquivo", "linha"]))
+    """Bronze flow: one typed row per distinct ``(arquivo, linha)``; repeated landings count once.
+
+    Rows landed twice from one sheet row are exact copies, so removing whole-row repeats keeps one
+    row per ``(arquivo, linha)``. That is a hash aggregation with map-side de-duplication; when the
+    input is already hash-partitioned by ``(arquivo, linha)`` (see :func:`sheet_rows`) it needs no
+    further shuffle, since equal rows share those two values.
+    """
+    return typed_rows(rows.distinct())
 
 
 CURRENT_COLUMNS = ["arquivo", "publicado_em", *S.SHEET_NAMES]
@@ -123,7 +129,7 @@ def silver_from_sources(spark: SparkSession, source_dir: str, columns=None) -> D
     resp = geography.responses(spark, source_dir)
     states = geography.silver_states(geography.bronze_states(resp))
     munis = geography.municipality_names(resp)
-    needed = None if columns is None else list(set(columns) | {"CO_UF", "CO_MUNICIPIO"})
+    needed = None if columns is None else list(set(columns) | {"CO_REGIAO", "CO_UF", "CO_MUNICIPIO"})
     return silver_flow(current_flow(spark, source_dir, needed), states, munis)
 
 
