@@ -9,6 +9,7 @@ from edulake import schemas as S
 from edulake.operators import explore
 from edulake.plans.flow import current_flow, gold_flow, silver_from_sources
 from edulake.plans.flow import CURRENT_FLOW_ROWS_SQL as _CUR
+from edulake.plans.flow import GOLD_FLOW_SQL, SILVER_FLOW_SQL
 
 # The institution name inspected by default: a name shared by several institution codes.
 DEFAULT_INSTITUTION_NAME = "CENTRO UNIVERSITÁRIO DIGITAL DO PLANALTO - UNIDIGITAL"
@@ -150,3 +151,14 @@ SELECT CAST(row_number() OVER (ORDER BY CO_CURSO NULLS FIRST, NU_ANO_INGRESSO NU
        CO_CURSO, NU_ANO_INGRESSO, NU_ANO_REFERENCIA, CO_IES, NO_CURSO, QT_INGRESSANTE, QT_PERMANENCIA, TAP
 FROM ({_CUR}) ORDER BY CO_CURSO NULLS FIRST, NU_ANO_INGRESSO NULLS FIRST, NU_ANO_REFERENCIA NULLS FIRST LIMIT 20
 """
+
+GOLD_CODE_LABEL_COUNTS_SQL = "WITH g AS MATERIALIZED (" + GOLD_FLOW_SQL + ")\n" + "\nUNION ALL\n".join(
+    f"SELECT '{attr}' AS attribute, {code}::BIGINT AS code, {label if label else 'NULL::VARCHAR'} AS label, count(*) AS qtde FROM g GROUP BY ALL"
+    for attr, (code, label) in GOLD_COUNTED.items()
+)
+
+REGION_CODE_LISTING_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY codigo_regiao_geografica_curso NULLS FIRST, nome_regiao_geografica_curso NULLS FIRST) AS INTEGER) AS position,
+       codigo_regiao_geografica_curso, nome_regiao_geografica_curso
+FROM (SELECT DISTINCT codigo_regiao_geografica_curso, nome_regiao_geografica_curso FROM ({SILVER_FLOW_SQL}))
+"""

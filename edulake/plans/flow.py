@@ -275,3 +275,44 @@ def _cell_type_sql(c: str) -> str:
 
 # The inferred type of each sheet column.
 SHEET_CELL_TYPES_SQL = "\nUNION ALL\n".join(_cell_type_sql(c) for c in S.SHEET_NAMES)
+
+
+def _silver_select_sql() -> str:
+    out = []
+    for bronze, silver in S.SILVER_FLOW_NAMES.items():
+        out.append(f"c.{bronze} AS {silver}")
+        if silver in S.SILVER_JOINED_NAMES:
+            name, source = S.SILVER_JOINED_NAMES[silver]
+            out.append(f"{source} AS {name}")
+    return ", ".join(out)
+
+
+# Silver flow: the current rows with region, state and municipality names, renamed.
+SILVER_FLOW_SQL = f"""
+SELECT {_silver_select_sql()}
+FROM ({CURRENT_FLOW_ROWS_SQL}) c
+LEFT JOIN ({geography.STATES_SILVER_SQL}) s ON c.CO_UF = s.estado_id
+LEFT JOIN ({geography.MUNICIPALITY_NAMES_SQL}) m ON c.CO_MUNICIPIO = m.municipio_id
+"""
+
+
+def _gold_select_sql() -> str:
+    out = []
+    silver_cols = []
+    for bronze, silver in S.SILVER_FLOW_NAMES.items():
+        silver_cols.append(silver)
+        if silver in S.SILVER_JOINED_NAMES:
+            silver_cols.append(S.SILVER_JOINED_NAMES[silver][0])
+    for c in silver_cols:
+        if c in S.GOLD_DECODES:
+            code, label, labels, default = S.GOLD_DECODES[c]
+            cases = " ".join(f"WHEN {c} = {k} THEN '{v}'" for k, v in labels.items())
+            out.append(f"{c} AS {code}")
+            out.append(f"CASE {cases} ELSE '{default}' END AS {label}")
+        else:
+            out.append(c)
+    return ", ".join(out)
+
+
+# Gold flow: four codes renamed and followed by their labels.
+GOLD_FLOW_SQL = f"SELECT {_gold_select_sql()} FROM ({SILVER_FLOW_SQL})"

@@ -184,3 +184,56 @@ def geo_feed_changes(spark: SparkSession, source_dir: str) -> DataFrame:
     return both.select(
         F.coalesce("nid", "oid").alias("municipio_id"), change.alias("change"), "old_nome", "new_nome"
     ).filter(F.col("change").isNotNull())
+
+
+# --------------------------------------------------------------------------- reference SQL
+# DuckDB statements over the raw tables registered as views under their names.
+
+# Each response with its validity: status 200 and a body that is a JSON array of objects.
+VALID_RESPONSES_SQL = """
+SELECT *, CASE WHEN status_code = 200 AND body IS NOT NULL AND json_valid(body)
+               THEN json_type(body) = 'ARRAY'
+                    AND coalesce(list_bool_and(list_transform(json_extract(body, '$[*]'), lambda e: json_type(e) = 'OBJECT')), true)
+               ELSE false END AS valid
+FROM geo_responses
+"""
+
+QUARANTINE_SQL = f"""
+SELECT response_id, feed, url, status_code,
+       CASE WHEN status_code IS NULL OR status_code <> 200 THEN 'status'
+            WHEN body IS NULL OR NOT json_valid(body) THEN 'unparsable' ELSE 'not_array' END AS reason
+FROM ({VALID_RESPONSES_SQL}) WHERE NOT valid
+"""
+
+_STATE_JSON = '[{"id":"VARCHAR","nome":"VARCHAR","regiao":{"nome":"VARCHAR","sigla":"VARCHAR","id":"VARCHAR"},"sigla":"VARCHAR"}]'
+
+# Bronze states: the elements of the latest valid state response.
+STATES_BRONZE_SQL = f"""
+SELECT s.id, s.nome, s.regiao, s.sigla FROM (
+  SELECT unnest(json_transform(body, '{_STATE_JSON}')) AS s FROM (
+    SELECT body FROM ({VALID_RESPONSES_SQL}) WHERE feed = 'estados' AND valid ORDER BY requested_at DESC, response_id DESC LIMIT 1))
+"""
+
+
+def _int_text_sql(c: str) -> str:
+    return f"CASE WHEN regexp_full_match(trim({c}), '[+-]?[0-9]+') THEN TRY_CAST(trim({c}) AS INTEGER) END"
+
+
+STATES_SILVER_SQL = f"""
+SELECT {_int_text_sql('id')} AS estado_id, nome AS estado_nome, sigla AS estado_sigla,
+       {_int_text_sql('regiao.id')} AS regiao_id, regiao.nome AS regiao_nome, regiao.sigla AS regiao_sigla
+FROM ({STATES_BRONZE_SQL})
+"""
+
+# Municipality ids and names of the silver dimension: per URL the latest valid response, per id
+# the record of the latest response.
+MUNICIPALITY_NAMES_SQL = f"""
+SELECT id AS municipio_id, arg_max(nome, (requested_at, response_id, nome)) AS municipio_nome FROM (
+  SELECT response_id, requested_at, r.id, r.nome FROM (
+    SELECT response_id, requested_at, unnest(json_transform(body, '[{{"id":"BIGINT","nome":"VARCHAR"}}]')) AS r FROM (
+      SELECT arg_max(body, (requested_at, response_id)) AS body,
+             arg_max(response_id, (requested_at, response_id)) AS response_id,
+             arg_max(requested_at, (requested_at, response_id)) AS requested_at
+      FROM ({VALID_RESPONSES_SQL}) WHERE feed = 'municipios' AND valid GROUP BY url)))
+GROUP BY id
+"""

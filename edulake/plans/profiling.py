@@ -11,6 +11,7 @@ from edulake.functions.formatting import format_count, format_percent
 from edulake.operators import stats
 from edulake.plans.flow import current_flow, gold_flow, silver_from_sources
 from edulake.plans.flow import CURRENT_FLOW_ROWS_SQL as _CUR
+from edulake.plans.flow import GOLD_FLOW_SQL
 
 MEASURES = S.COUNT_COLUMNS
 OUTLIER_COLUMNS = S.COUNT_COLUMNS + S.RATE_COLUMNS
@@ -330,3 +331,10 @@ def flow_profile_report(spark: SparkSession, source_dir: str) -> DataFrame:
     from edulake.sources.tables import run_dir
 
     return write_profile(spark, current_flow(spark, source_dir), run_dir(spark, "profile"))
+
+ENTRANT_SHARE_SQL = f"""
+SELECT nome_regiao_geografica_curso, coalesce(sum(quantidade_ingressante_curso), 0)::BIGINT AS entrants,
+       CASE WHEN sum(coalesce(sum(quantidade_ingressante_curso), 0)) OVER () = 0 THEN NULL
+            ELSE 100.0 * coalesce(sum(quantidade_ingressante_curso), 0) / sum(coalesce(sum(quantidade_ingressante_curso), 0)) OVER () END AS percent
+FROM ({GOLD_FLOW_SQL}) WHERE nome_regiao_geografica_curso IS NOT NULL GROUP BY nome_regiao_geografica_curso
+"""

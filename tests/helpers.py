@@ -11,6 +11,8 @@ import duckdb
 def norm(v, digits: int = 6):
     if isinstance(v, float):
         return None if math.isnan(v) else round(v, digits)
+    if isinstance(v, dict):
+        v = tuple(v.values())
     if isinstance(v, (list, tuple)):
         return tuple(norm(x, digits) for x in v)
     return v
