@@ -237,3 +237,10 @@ SELECT id AS municipio_id, arg_max(nome, (requested_at, response_id, nome)) AS m
       FROM ({VALID_RESPONSES_SQL}) WHERE feed = 'municipios' AND valid GROUP BY url)))
 GROUP BY id
 """
+
+# Accepted and rejected responses per feed, and the records of the accepted ones.
+STREAM_VALIDATION_SQL = f"""
+SELECT feed, count(*) FILTER (WHERE valid) AS accepted, count(*) FILTER (WHERE NOT valid) AS rejected,
+       coalesce(sum(CASE WHEN valid THEN json_array_length(body) END), 0)::BIGINT AS records
+FROM ({VALID_RESPONSES_SQL}) GROUP BY feed
+"""

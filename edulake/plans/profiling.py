@@ -338,3 +338,14 @@ SELECT nome_regiao_geografica_curso, coalesce(sum(quantidade_ingressante_curso),
             ELSE 100.0 * coalesce(sum(quantidade_ingressante_curso), 0) / sum(coalesce(sum(quantidade_ingressante_curso), 0)) OVER () END AS percent
 FROM ({GOLD_FLOW_SQL}) WHERE nome_regiao_geografica_curso IS NOT NULL GROUP BY nome_regiao_geografica_curso
 """
+
+DESCRIBE_ROUNDED_SQL = "SELECT column_name, count, " + ", ".join(
+    f"CASE WHEN column_name IN ({', '.join(repr(c) for c in OUTLIER_COLUMNS)}) THEN round_even({s} * 100.0, 0) / 100.0 ELSE round_even({s}, 0) END AS {s}"
+    for s in ["mean", "std", "min", "q25", "q50", "q75", "max"]
+) + f" FROM ({DESCRIBE_SQL})"
+
+FORMATTED_FREQUENCIES_SQL = f"""
+SELECT column_name, value, format('{{:,}}', count) AS count_text, format('{{:,}}', total) AS total_text,
+       printf('%.2f', share * 100.0) || '%' AS share_text
+FROM ({CATEGORY_FREQUENCIES_SQL})
+"""

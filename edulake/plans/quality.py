@@ -13,6 +13,7 @@ from edulake.operators.stats import unpivot
 from edulake.plans import geography
 from edulake.plans.flow import current_flow
 from edulake.plans.flow import CURRENT_FLOW_ROWS_SQL as _CUR
+from edulake.plans.geography import MUNICIPALITY_NAMES_SQL, STATES_SILVER_SQL
 
 HOT_KEY_COLUMNS = ["CO_IES", "CO_CURSO", "CO_UF", "CO_MUNICIPIO"]
 
@@ -127,3 +128,19 @@ SELECT CO_IES, count(*) AS n_names, list_sort(list(NO_IES)) AS names
 FROM (SELECT DISTINCT CO_IES, NO_IES FROM ({_CUR}) WHERE CO_IES IS NOT NULL AND NO_IES IS NOT NULL)
 GROUP BY CO_IES HAVING count(*) > 1
 """
+
+ORPHANS_SQL = f"""
+WITH cur AS MATERIALIZED ({_CUR})
+SELECT 'uf' AS code_kind, CO_UF::BIGINT AS code, count(*) AS rows FROM cur
+WHERE CO_UF IS NOT NULL AND CO_UF NOT IN (SELECT estado_id FROM ({STATES_SILVER_SQL}) WHERE estado_id IS NOT NULL) GROUP BY CO_UF
+UNION ALL
+SELECT 'municipio' AS code_kind, CO_MUNICIPIO AS code, count(*) AS rows FROM cur
+WHERE CO_MUNICIPIO IS NOT NULL AND CO_MUNICIPIO NOT IN (SELECT municipio_id FROM ({MUNICIPALITY_NAMES_SQL}) WHERE municipio_id IS NOT NULL) GROUP BY CO_MUNICIPIO
+"""
+
+REGION_MISMATCH_SQL = f"""
+SELECT c.CO_UF, c.CO_REGIAO, s.regiao_id, count(*) AS rows
+FROM ({_CUR}) c JOIN (SELECT DISTINCT estado_id, regiao_id FROM ({STATES_SILVER_SQL}) WHERE regiao_id IS NOT NULL) s ON c.CO_UF = s.estado_id
+WHERE c.CO_REGIAO IS NOT NULL AND c.CO_REGIAO <> s.regiao_id
+GROUP BY c.CO_UF, c.CO_REGIAO, s.regiao_id
+"""
