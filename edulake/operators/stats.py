@@ -50,15 +50,34 @@ def null_counts(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
     return _rows_from_one(one, [(c, [("nulls", F.col(f"n{i}"))]) for i, c in enumerate(cols)])
 
 
+def _long_values(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """``(column_name, value)`` for every non-NULL value, values as text. Doubles are normalised so
+    that ``-0.0`` and ``0.0`` are one value, as SQL equality has it."""
+    types = dict(df.dtypes)
+    items = []
+    for c in cols:
+        v = F.col(c) + F.lit(0.0) if types[c] in ("double", "float") else F.col(c)
+        items.append(F.struct(F.lit(c).alias("column_name"), v.cast("string").alias("value")))
+    return df.select(F.inline(F.array(*items))).filter(F.col("value").isNotNull())
+
+
+def _per_column(df: DataFrame, cols: Sequence[str], stats_df: DataFrame, defaults: dict[str, Column]) -> DataFrame:
+    """Left-join per-column results onto the full list of columns, filling columns without values."""
+    names = df.sparkSession.createDataFrame([(c,) for c in cols], "column_name string")
+    joined = names.join(F.broadcast(stats_df), "column_name", "left")
+    return joined.select("column_name", *[F.coalesce(F.col(k), v).alias(k) if v is not None else F.col(k) for k, v in defaults.items()])
+
+
 def distinct_counts(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
     """Distinct non-NULL values per column (not per tuple): ``column_name, distinct_values``.
 
-    Exact: Spark expands each row once per column and de-duplicates ``(column, value)`` pairs
-    map-side before the shuffle.
+    Exact. Each row is unpivoted into narrow ``(column, value)`` pairs, which are de-duplicated
+    with map-side combining and counted per column; the shuffle carries each distinct pair once
+    per task, and columns are counted in parallel.
     """
     cols = list(cols or df.columns)
-    one = df.agg(*[F.count_distinct(F.col(c)).alias(f"n{i}") for i, c in enumerate(cols)])
-    return _rows_from_one(one, [(c, [("distinct_values", F.col(f"n{i}"))]) for i, c in enumerate(cols)])
+    counts = _long_values(df, cols).distinct().groupBy("column_name").agg(F.count(F.lit(1)).alias("distinct_values"))
+    return _per_column(df, cols, counts, {"distinct_values": F.lit(0).cast("bigint")})
 
 
 def approx_distinct_counts(df: DataFrame, cols: Sequence[str] | None = None, rsd: float = 0.01) -> DataFrame:
@@ -98,54 +117,47 @@ def value_counts(df: DataFrame, col: str) -> DataFrame:
 # --------------------------------------------------------------------------- summary statistics
 
 
+def _long_doubles(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    return unpivot(df, cols, "double").filter(F.col("value").isNotNull())
+
+
 def describe(df: DataFrame, cols: Sequence[str], approx: bool = False, accuracy: int = 10000) -> DataFrame:
     """Summary statistics per column over its non-NULL values, as doubles.
 
     Output ``column_name, count, mean, std, min, q25, q50, q75, max``; ``std`` is the sample
-    deviation (NULL below two values). Exact quartiles keep one value -> count map per column;
+    deviation (NULL below two values); columns without values have NULL statistics and count 0.
+    Values are unpivoted to ``(column, value)`` and aggregated per column, so the final merge of
+    each column runs in its own task. Exact quartiles keep one value -> count map per column;
     ``approx=True`` uses a bounded-memory sketch instead, for columns with billions of distinct values.
     """
-    aggs = []
-    for i, c in enumerate(cols):
-        x = _d(c)
-        q = F.percentile_approx(x, QUARTILES, accuracy) if approx else F.percentile(x, QUARTILES)
-        aggs += [
-            F.count(x).alias(f"c{i}"),
-            F.avg(x).alias(f"a{i}"),
-            F.stddev_samp(x).alias(f"s{i}"),
-            F.min(x).alias(f"l{i}"),
-            q.alias(f"q{i}"),
-            F.max(x).alias(f"h{i}"),
-        ]
-    one = df.agg(*aggs)
-    fields = []
-    for i, c in enumerate(cols):
-        q = F.col(f"q{i}")
-        fields.append(
-            (
-                c,
-                [
-                    ("count", F.col(f"c{i}")),
-                    ("mean", F.col(f"a{i}")),
-                    ("std", F.col(f"s{i}")),
-                    ("min", F.col(f"l{i}")),
-                    ("q25", q[0].cast("double")),
-                    ("q50", q[1].cast("double")),
-                    ("q75", q[2].cast("double")),
-                    ("max", F.col(f"h{i}")),
-                ],
-            )
-        )
-    return _rows_from_one(one, fields)
+    cols = list(cols)
+    v = F.col("value")
+    q = F.percentile_approx(v, QUARTILES, accuracy) if approx else F.percentile(v, QUARTILES)
+    per = _long_doubles(df, cols).groupBy("column_name").agg(
+        F.count(v).alias("count"),
+        F.avg(v).alias("mean"),
+        F.stddev_samp(v).alias("std"),
+        F.min(v).alias("min"),
+        q.alias("q"),
+        F.max(v).alias("max"),
+    )
+    per = per.select(
+        "column_name", "count", "mean", "std", "min",
+        F.col("q")[0].cast("double").alias("q25"), F.col("q")[1].cast("double").alias("q50"), F.col("q")[2].cast("double").alias("q75"),
+        "max",
+    )
+    defaults = {"count": F.lit(0).cast("bigint"), "mean": None, "std": None, "min": None, "q25": None, "q50": None, "q75": None, "max": None}
+    return _per_column(df, cols, per, defaults)
 
 
 def approx_quartiles(df: DataFrame, cols: Sequence[str], accuracy: int = 10000) -> DataFrame:
     """Quartiles with rank error about ``1 / accuracy`` from a fixed-size sketch per column:
-    ``column_name, q25, q50, q75``."""
-    one = df.agg(*[F.percentile_approx(_d(c), QUARTILES, accuracy).alias(f"q{i}") for i, c in enumerate(cols)])
-    return _rows_from_one(
-        one, [(c, [(f"q{int(p * 100)}", F.col(f"q{i}")[j]) for j, p in enumerate(QUARTILES)]) for i, c in enumerate(cols)]
-    )
+    ``column_name, q25, q50, q75`` (NULL for a column without values). One sketch per column
+    group of the unpivoted values, merged per column in parallel."""
+    cols = list(cols)
+    q = _long_doubles(df, cols).groupBy("column_name").agg(F.percentile_approx("value", QUARTILES, accuracy).alias("q"))
+    got = q.select("column_name", *[F.col("q")[j].alias(f"q{int(p * 100)}") for j, p in enumerate(QUARTILES)])
+    return _per_column(df, cols, got, {"q25": None, "q50": None, "q75": None})
 
 
 def _comoment_batches(n_cols: int):
@@ -286,11 +298,6 @@ def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 # --------------------------------------------------------------------------- fences, outliers, boxes
 
 
-def _fence_exprs(q1: Column, q3: Column, k: float) -> list[tuple[str, Column]]:
-    iqr = q3 - q1
-    return [("q1", q1), ("q3", q3), ("iqr", iqr), ("lower", q1 - F.lit(k) * iqr), ("upper", q3 + F.lit(k) * iqr)]
-
-
 def fences(df: DataFrame, cols: Sequence[str], k: float = 1.5) -> DataFrame:
     """One row with the quartiles and fences of each column: ``q1_i, q2_i, q3_i, lower_i, upper_i``."""
     one = df.agg(*[F.percentile(_d(c), QUARTILES).alias(f"q{i}") for i, c in enumerate(cols)])
@@ -303,31 +310,48 @@ def fences(df: DataFrame, cols: Sequence[str], k: float = 1.5) -> DataFrame:
     return one.select(out)
 
 
-def _outside(x: Column, i: int) -> Column:
-    return (x < F.col(f"lower_{i}")) | (x > F.col(f"upper_{i}"))
+def column_fences(long: DataFrame, k: float = 1.5) -> DataFrame:
+    """Per column of a long ``(column_name, value)`` frame: ``q1, median, q3, iqr, lower, upper``."""
+    q = long.groupBy("column_name").agg(F.percentile("value", QUARTILES).alias("q"))
+    q1, q2, q3 = F.col("q")[0].cast("double"), F.col("q")[1].cast("double"), F.col("q")[2].cast("double")
+    return q.select(
+        "column_name",
+        q1.alias("q1"),
+        q2.alias("median"),
+        q3.alias("q3"),
+        (q3 - q1).alias("iqr"),
+        (q1 - F.lit(k) * (q3 - q1)).alias("lower"),
+        (q3 + F.lit(k) * (q3 - q1)).alias("upper"),
+    )
+
+
+def _against_fences(df: DataFrame, cols: Sequence[str], k: float) -> DataFrame:
+    """Per column: the fences (pass one) and, against them, outliers and whisker candidates (pass two).
+
+    The fences table has one row per column, so broadcasting it back is bounded by the column list.
+    """
+    long = _long_doubles(df, cols)
+    f = column_fences(long, k)
+    v, lo, hi = F.col("value"), F.col("lower"), F.col("upper")
+    counted = long.join(F.broadcast(f), "column_name").groupBy("column_name").agg(
+        F.count_if((v < lo) | (v > hi)).alias("outliers"),
+        F.min(F.when(v >= lo, v)).alias("lw"),
+        F.max(F.when(v <= hi, v)).alias("uw"),
+    )
+    return f.join(counted, "column_name")
 
 
 def outlier_summary(df: DataFrame, cols: Sequence[str], k: float = 1.5) -> DataFrame:
     """Interquartile fences and the count of values strictly outside them, per column.
 
-    Output ``column_name, q1, q3, iqr, lower, upper, outliers``. Pass one computes the quartiles;
-    pass two counts against the fences, broadcast as a single row.
+    Output ``column_name, q1, q3, iqr, lower, upper, outliers``; a column without values has NULL
+    statistics and 0 outliers. Pass one computes quartiles per column, pass two counts against the
+    fences.
     """
-    f = fences(df, cols, k)
-    joined = df.select(*cols).crossJoin(F.broadcast(f))
-    aggs = []
-    for i, c in enumerate(cols):
-        aggs += [F.first(F.col(f"q1_{i}")).alias(f"q1_{i}"), F.first(F.col(f"q3_{i}")).alias(f"q3_{i}")]
-        aggs += [F.first(F.col(f"lower_{i}")).alias(f"lower_{i}"), F.first(F.col(f"upper_{i}")).alias(f"upper_{i}")]
-        aggs.append(F.count_if(_outside(_d(c), i)).alias(f"o{i}"))
-    one = joined.agg(*aggs)
-    fields = []
-    for i, c in enumerate(cols):
-        q1, q3 = F.col(f"q1_{i}"), F.col(f"q3_{i}")
-        fields.append(
-            (c, [("q1", q1), ("q3", q3), ("iqr", q3 - q1), ("lower", F.col(f"lower_{i}")), ("upper", F.col(f"upper_{i}")), ("outliers", F.col(f"o{i}"))])
-        )
-    return _rows_from_one(one, fields)
+    cols = list(cols)
+    got = _against_fences(df, cols, k).select("column_name", "q1", "q3", "iqr", "lower", "upper", "outliers")
+    defaults = {"q1": None, "q3": None, "iqr": None, "lower": None, "upper": None, "outliers": F.lit(0).cast("bigint")}
+    return _per_column(df, cols, got, defaults)
 
 
 def outlier_rows(df: DataFrame, col: str, k: float = 1.5, keep: Sequence[str] = ()) -> DataFrame:
@@ -348,39 +372,23 @@ def box_stats(df: DataFrame, cols: Sequence[str], k: float = 1.5) -> DataFrame:
     """The numbers behind a box plot of each column.
 
     Output ``column_name, q1, median, q3, lower, upper, lower_whisker, upper_whisker, outliers``.
-    A whisker is the most extreme value inside its fence, never inside the box.
+    A whisker is the most extreme value inside its fence, never inside the box. A column without
+    values has NULL statistics and 0 outliers.
     """
-    f = fences(df, cols, k)
-    joined = df.select(*cols).crossJoin(F.broadcast(f))
-    aggs = []
-    for i, c in enumerate(cols):
-        x = _d(c)
-        for name in ("q1", "q2", "q3", "lower", "upper"):
-            aggs.append(F.first(F.col(f"{name}_{i}")).alias(f"{name}_{i}"))
-        aggs += [
-            F.min(F.when(x >= F.col(f"lower_{i}"), x)).alias(f"lw{i}"),
-            F.max(F.when(x <= F.col(f"upper_{i}"), x)).alias(f"uw{i}"),
-            F.count_if(_outside(x, i)).alias(f"o{i}"),
-        ]
-    one = joined.agg(*aggs)
-    fields = []
-    for i, c in enumerate(cols):
-        fields.append(
-            (
-                c,
-                [
-                    ("q1", F.col(f"q1_{i}")),
-                    ("median", F.col(f"q2_{i}")),
-                    ("q3", F.col(f"q3_{i}")),
-                    ("lower", F.col(f"lower_{i}")),
-                    ("upper", F.col(f"upper_{i}")),
-                    ("lower_whisker", F.least(F.col(f"lw{i}"), F.col(f"q1_{i}"))),
-                    ("upper_whisker", F.greatest(F.col(f"uw{i}"), F.col(f"q3_{i}"))),
-                    ("outliers", F.col(f"o{i}")),
-                ],
-            )
-        )
-    return _rows_from_one(one, fields)
+    cols = list(cols)
+    got = _against_fences(df, cols, k).select(
+        "column_name",
+        "q1",
+        "median",
+        "q3",
+        "lower",
+        "upper",
+        F.least("lw", "q1").alias("lower_whisker"),
+        F.greatest("uw", "q3").alias("upper_whisker"),
+        "outliers",
+    )
+    names = ["q1", "median", "q3", "lower", "upper", "lower_whisker", "upper_whisker"]
+    return _per_column(df, cols, got, {**{n: None for n in names}, "outliers": F.lit(0).cast("bigint")})
 
 
 def grouped_box_stats(df: DataFrame, measures: Sequence[str], groupings: Sequence[str], k: float = 1.5) -> DataFrame:

@@ -20,9 +20,12 @@ def spread(df: DataFrame, by: list[str] | None = None, min_partitions: int | Non
     in a single task. The redistribution hashes ``by`` (deterministic under task retries); without
     ``by`` it is round-robin, which Spark makes deterministic by sorting first.
     """
-    spark = df.sparkSession
-    want = min_partitions or spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= want:
+    try:
+        want = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+        have = df.rdd.getNumPartitions()
+    except Exception:  # sessions without RDD access (Spark Connect) leave the split to Spark
+        return df
+    if have >= want:
         return df
     return df.repartition(want, *by) if by else df.repartition(want)
 
