@@ -15,7 +15,7 @@ from edulake import schemas as S
 from edulake.operators.latest import latest_per_key
 from edulake.operators.transform import flatten_structs, sanitize_names
 from edulake.sources.geo_feed import json_records, latest_valid, ranked_valid, with_validity
-from edulake.sources.tables import read_table
+from edulake.sources.tables import read_table, spread
 
 STATE_FEED = "estados"
 MUNICIPALITY_FEED = "municipios"
@@ -23,8 +23,9 @@ _PROVENANCE = ["url", "response_id", "requested_at"]
 
 
 def responses(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The raw feed responses."""
-    return read_table(spark, source_dir, "geo_responses")
+    """The raw feed responses, spread over the cluster by response when stored in few splits, so
+    that validating and parsing the JSON bodies runs in parallel."""
+    return spread(read_table(spark, source_dir, "geo_responses"), by=["response_id"])
 
 
 # --------------------------------------------------------------------------- bronze
