@@ -46,15 +46,17 @@ def is_decimal(c: Column | str) -> Column:
 def to_integral(c: Column | str, type_name: str = "bigint") -> Column:
     """Decimal text truncated toward zero, as ``int`` or ``bigint``; NULL if not a number or out of range.
 
-    Plain integer text (the common case) is parsed directly without leaving Spark's binary string
-    form. Other text is tested against the decimal pattern and its integer part is cut from the
-    text itself (everything before the point), so no rounding of a long fraction can carry into
-    it and no value passes through a floating-point type. ``coalesce`` evaluates the slow branch
-    only for cells the fast one rejects.
+    Text without a decimal point is cast directly; text with one is first checked against the
+    decimal pattern and then cut at the point, so no rounding of a long fraction can carry into the
+    integer part and no value passes through a floating-point type. Casting text that is not a
+    number is expensive in Spark (the failure is an exception per cell), so the common non-numeric
+    cells (``35.0``, ``NaN``, blanks) never reach a failing cast.
     """
     t = trimmed(c)
-    whole = F.substring_index(t, ".", 1)
-    return F.coalesce(t.try_cast(type_name), F.when(t.rlike(DECIMAL_PATTERN), whole.try_cast(type_name)))
+    point = F.instr(t, ".")
+    plain = F.when((t != F.lit("")) & (t != F.lit("NaN")), t.try_cast(type_name))
+    dotted = F.when(t.rlike(DECIMAL_PATTERN), F.substring_index(t, ".", 1).try_cast(type_name))
+    return F.when(point == 0, plain).otherwise(dotted)
 
 
 def to_double(c: Column | str) -> Column:

@@ -52,3 +52,21 @@ def test_overwrite_replaces(spark, small, scratch):
     assert back.schema == bronze.schema
     assert back.count() == bronze.count() == bronze.select("arquivo", "linha").distinct().count()
     assert back.filter(F.col("CO_CURSO").isNull()).count() == 0
+
+
+def test_overwrite_refuses_non_table_folder(spark, scratch):
+    import os
+
+    import pytest
+
+    from edulake.sources.lake import parquet_overwrite
+
+    os.makedirs(f"{scratch}/notes", exist_ok=True)
+    with open(f"{scratch}/notes/readme.txt", "w") as f:
+        f.write("kept")
+    with pytest.raises(ValueError, match="refusing"):
+        parquet_overwrite(spark.range(3), f"{scratch}/notes")
+    assert os.path.exists(f"{scratch}/notes/readme.txt")
+    parquet_overwrite(spark.range(3), f"{scratch}/table")
+    parquet_overwrite(spark.range(5), f"{scratch}/table")
+    assert spark.read.parquet(f"{scratch}/table").count() == 5
