@@ -17,8 +17,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from edulake.operators.transform import broadcast_if_small
+from edulake.sources.tables import ensure_checkpoint_dir
+
 
 QUARTILES = [0.25, 0.5, 0.75]
+# Bound on the rows of a per-group statistics table that may be broadcast back to the data.
+GROUP_STATS_BROADCAST_ROWS = 100_000
 
 
 def _d(c: str) -> Column:
@@ -394,10 +399,13 @@ def grouped_box_stats(df: DataFrame, measures: Sequence[str], groupings: Sequenc
     Output ``measure, group_column, group_value, q1, median, q3, lower, upper, lower_whisker,
     upper_whisker, outliers``. Rows with a NULL group or value take no part. Each row is unpivoted
     into ``(measure, grouping, group, value)``; pass one computes per-group quartiles, which are
-    joined back for pass two. The per-group table is the output of a shuffle, so adaptive
-    execution knows its exact size when it plans the join and broadcasts it only if it is small;
-    a size check of our own would have to run the whole upstream plan a second time.
+    joined back for pass two. The needed columns of the input are checkpointed once to the shared
+    checkpoint folder, so both passes and the size check of the per-group table read stored rows
+    instead of recomputing the input; the per-group table is broadcast only below a bounded row
+    count, otherwise joined with a shuffle.
     """
+    ensure_checkpoint_dir(df.sparkSession)
+    df = df.select(*dict.fromkeys([*measures, *groupings])).checkpoint()
     items = []
     for g in groupings:
         for m in measures:
@@ -421,6 +429,7 @@ def grouped_box_stats(df: DataFrame, measures: Sequence[str], groupings: Sequenc
         (q1 - F.lit(k) * (q3 - q1)).alias("lower"),
         (q3 + F.lit(k) * (q3 - q1)).alias("upper"),
     )
+    stats = broadcast_if_small(stats, GROUP_STATS_BROADCAST_ROWS)
     v = F.col("value")
     return (
         long.join(stats, keys)
