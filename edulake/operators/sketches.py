@@ -81,9 +81,7 @@ def heavy_hitters(df: DataFrame, col: str, threshold: float, capacity: int = 200
     """
     eps = 1.0 / (capacity + 1)
     parts = df.select(F.col(col).cast("bigint")).mapInArrow(_misra_gries(capacity), "key bigint, count bigint, rows bigint")
-    total = parts.agg(F.sum("rows").alias("n"))
+    n = parts.agg(F.sum("rows")).scalar()
     summed = parts.filter(F.col("rows") == 0).groupBy("key").agg(F.sum("count").alias("count"))
-    est = summed.crossJoin(F.broadcast(total)).select(
-        F.col("key").alias(col), (F.col("count") / F.col("n") + F.lit(eps / 2)).alias("approx_share")
-    )
+    est = summed.select(F.col("key").alias(col), (F.col("count") / n + F.lit(eps / 2)).alias("approx_share"))
     return est.filter(F.col("approx_share") >= F.lit(threshold))

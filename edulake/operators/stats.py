@@ -3,8 +3,9 @@
 Every operator here is one or two aggregations over the input: partial aggregates are combined
 map-side, one small shuffle carries them, and the results come back as small long-format
 DataFrames (one row per column, per column pair or per group). Nothing is collected to the
-driver; the only broadcasts are one-row or one-row-per-column frames whose size is fixed by the
-number of columns asked for, not by the data.
+driver. Single values (a grand total, a column's fences or bounds) enter as scalar subqueries;
+the broadcasts are one-row-per-column frames whose size is fixed by the number of columns asked
+for, not by the data.
 
 Missing values are NULL (floating NaN should be mapped to NULL first, as the cell typing does).
 Quantiles interpolate linearly between order statistics, as pandas and NumPy do.
@@ -361,13 +362,10 @@ def outlier_rows(df: DataFrame, col: str, k: float = 1.5, keep: Sequence[str] =
 
     Output ``keep`` columns, ``value`` and the two fences.
     """
-    f = fences(df, [col], k).select(F.col("lower_0").alias("lower"), F.col("upper_0").alias("upper"))
+    bounds = fences(df, [col], k).select(F.struct(F.col("lower_0").alias("lower"), F.col("upper_0").alias("upper"))).scalar()
+    lower, upper = bounds.getField("lower"), bounds.getField("upper")
     v = F.col(col)
-    return (
-        df.crossJoin(F.broadcast(f))
-        .filter((v.cast("double") < F.col("lower")) | (v.cast("double") > F.col("upper")))
-        .select(*keep, v.alias("value"), "lower", "upper")
-    )
+    return df.filter((v.cast("double") < lower) | (v.cast("double") > upper)).select(*keep, v.alias("value"), lower.alias("lower"), upper.alias("upper"))
 
 
 def box_stats(df: DataFrame, cols: Sequence[str], k: float = 1.5) -> DataFrame:
@@ -489,10 +487,8 @@ def group_shares(df: DataFrame, measures: Sequence[str], groupings: Sequence[str
 def group_share(df: DataFrame, col: str, by: str, total: str = "total") -> DataFrame:
     """One measure by one grouping column: ``<by>, <total>, percent`` (NULL group left out)."""
     sums = df.filter(F.col(by).isNotNull()).groupBy(by).agg(F.coalesce(F.sum(col), F.lit(0)).alias(total))
-    grand = sums.agg(F.sum(total).alias("__grand"))
-    return sums.crossJoin(F.broadcast(grand)).select(
-        by, total, F.try_divide(F.lit(100.0) * F.col(total), F.col("__grand").cast("double")).alias("percent")
-    )
+    grand = sums.agg(F.sum(total)).scalar()
+    return sums.select(by, total, F.try_divide(F.lit(100.0) * F.col(total), grand.cast("double")).alias("percent"))
 
 
 # --------------------------------------------------------------------------- histograms
@@ -538,8 +534,9 @@ def pair_density(df: DataFrame, cols: Sequence[str], bins: int = 10) -> DataFram
     present in both columns of a pair are counted per occupied cell.
     """
     b = _bounds(df, cols)
-    binned = df.select(*cols).crossJoin(F.broadcast(b)).select(
-        *[_bin(_d(c), F.col(f"mn{i}"), F.col(f"mx{i}"), bins).alias(f"b{i}") for i, c in enumerate(cols)]
+    bounds = b.select(F.struct(*b.columns)).scalar()
+    binned = df.select(
+        *[_bin(_d(c), bounds.getField(f"mn{i}"), bounds.getField(f"mx{i}"), bins).alias(f"b{i}") for i, c in enumerate(cols)]
     )
     pairs = [
         F.struct(F.lit(a).alias("x"), F.lit(c).alias("y"), F.col(f"b{i}").alias("x_bin"), F.col(f"b{j}").alias("y_bin"))

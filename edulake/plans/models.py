@@ -70,8 +70,8 @@ def dropout_rate_model(spark: SparkSession, source_dir: str, max_iter: int = 20,
     train = data.filter(F.col("split") == "train")
     model = Pipeline(stages=[encoder, assembler, gbt]).fit(train)
     scored = model.transform(data).select("split", "label", "prediction")
-    mean = train.agg(F.avg("label").alias("m"))
-    baseline = data.crossJoin(F.broadcast(mean)).select("split", "label", F.col("m").alias("prediction"))
+    mean = train.agg(F.avg("label")).scalar()
+    baseline = data.select("split", "label", mean.alias("prediction"))
     return _metrics(scored, "gradient_boosted_trees").unionByName(_metrics(baseline, "train_mean"))
 
 

@@ -24,12 +24,8 @@ def hot_keys(df: DataFrame, cols: list[str], threshold: float) -> DataFrame:
     row per task in the shuffle."""
     long = unpivot(df, cols, "bigint")
     counts = long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("rows"))
-    total = df.agg(F.count(F.lit(1)).alias("n"))
-    return (
-        counts.crossJoin(F.broadcast(total))
-        .select("column_name", "value", "rows", (F.col("rows") / F.col("n")).alias("share"))
-        .filter(F.col("share") >= F.lit(threshold))
-    )
+    n = df.agg(F.count(F.lit(1))).scalar()
+    return counts.select("column_name", "value", "rows", (F.col("rows") / n).alias("share")).filter(F.col("share") >= F.lit(threshold))
 
 
 def hot_key_report(spark: SparkSession, source_dir: str, threshold: float = 0.01) -> DataFrame:
