@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -47,7 +47,8 @@ def latest_valid(responses: DataFrame, by: Sequence[str], what: str) -> DataFram
     candidate = F.when(F.col("valid"), F.struct("requested_at", "response_id", "body"))
     grouped = v.groupBy(*by) if by else v.groupBy()
     best = grouped.agg(F.max(candidate).alias("best"))
-    label = F.concat(F.lit(f"no valid {what} response for "), F.coalesce(F.concat_ws("/", *[F.col(b).cast("string") for b in by]), F.lit("")) if by else F.lit("the feed"))
+    subject = F.concat_ws("/", *[F.col(b).cast("string") for b in by]) if by else F.lit("the feed")
+    label = F.concat(F.lit(f"no valid {what} response for "), subject)
     checked = F.when(F.col("best").isNull(), F.raise_error(label)).otherwise(F.col("best"))
     return best.select(*by, checked.alias("best")).select(
         *by,
@@ -59,8 +60,6 @@ def latest_valid(responses: DataFrame, by: Sequence[str], what: str) -> DataFram
 
 def ranked_valid(responses: DataFrame, by: Sequence[str]) -> DataFrame:
     """Valid responses numbered per group ``by`` from the latest (``rank`` 1) backwards."""
-    from pyspark.sql import Window
-
     v = with_validity(responses).filter(F.col("valid"))
     w = Window.partitionBy(*by).orderBy(F.col("requested_at").desc(), F.col("response_id").desc())
     return v.withColumn("rank", F.row_number().over(w))
