@@ -245,3 +245,50 @@ SELECT feed, count(*) FILTER (WHERE valid) AS accepted, count(*) FILTER (WHERE N
        coalesce(sum(CASE WHEN valid THEN json_array_length(body) END), 0)::BIGINT AS records
 FROM ({VALID_RESPONSES_SQL}) GROUP BY feed
 """
+
+_REGION_JSON = '{"id":"INTEGER","sigla":"VARCHAR","nome":"VARCHAR"}'
+_UF_JSON = '{"id":"INTEGER","sigla":"VARCHAR","nome":"VARCHAR","regiao":' + _REGION_JSON + "}"
+_MUNICIPALITY_JSON = (
+    '[{"id":"BIGINT","nome":"VARCHAR",'
+    '"microrregiao":{"id":"BIGINT","nome":"VARCHAR","mesorregiao":{"id":"BIGINT","nome":"VARCHAR","UF":' + _UF_JSON + "}},"
+    '"regiao-imediata":{"id":"BIGINT","nome":"VARCHAR","regiao-intermediaria":{"id":"BIGINT","nome":"VARCHAR","UF":' + _UF_JSON + "}}}]"
+)
+
+# Municipality records of each URL's latest valid response, with the response they came from.
+MUNICIPALITY_RECORDS_SQL = f"""
+SELECT response_id, requested_at, r AS rec FROM (
+  SELECT response_id, requested_at, unnest(json_transform(body, '{_MUNICIPALITY_JSON}')) AS r FROM (
+    SELECT arg_max(body, (requested_at, response_id)) AS body,
+           arg_max(response_id, (requested_at, response_id)) AS response_id,
+           arg_max(requested_at, (requested_at, response_id)) AS requested_at
+    FROM ({VALID_RESPONSES_SQL}) WHERE feed = 'municipios' AND valid GROUP BY url))
+"""
+
+
+def _leaf_sql(path: str) -> str:
+    parts = path.split(".")
+    parts = ["regiao-imediata" if p == "regiao_imediata" else "regiao-intermediaria" if p == "regiao_intermediaria" else p for p in parts]
+    expr = "rec" + "".join(f'."{p}"' for p in parts)
+    return f"TRY_CAST({expr} AS INTEGER)" if path in ("regiao_imediata.id", "regiao_imediata.regiao_intermediaria.id") else expr
+
+
+# Silver municipalities: one row per id, from the record of the latest response.
+MUNICIPALITIES_SILVER_SQL = (
+    "SELECT "
+    + ", ".join(f"{_leaf_sql(path)} AS {name}" for path, name in S.SILVER_MUNICIPALITY_COLUMNS)
+    + f" FROM (SELECT arg_max(rec, (requested_at, response_id)) AS rec FROM ({MUNICIPALITY_RECORDS_SQL}) GROUP BY rec.id)"
+)
+
+MUNICIPALITY_HIERARCHY_SQL = f"""
+WITH m AS ({MUNICIPALITIES_SILVER_SQL}),
+p AS (SELECT *, municipio_id // 100000 AS pre, microregiao_mesoregiao_uf_id::BIGINT AS a, regiao_imediata_intermediaria_uf_id::BIGINT AS b FROM m)
+SELECT municipio_id, municipio_nome, 'missing_microrregiao' AS problem FROM p WHERE microregiao_id IS NULL
+UNION ALL
+SELECT municipio_id, municipio_nome, 'uf_mismatch' AS problem FROM p
+WHERE (pre IS NOT NULL AND a IS NOT NULL AND pre <> a) OR (pre IS NOT NULL AND b IS NOT NULL AND pre <> b) OR (a IS NOT NULL AND b IS NOT NULL AND a <> b)
+"""
+
+DUPLICATE_KEYS_SQL = f"""
+SELECT rec.id AS id, count(*) AS records, count(DISTINCT response_id) AS responses
+FROM ({MUNICIPALITY_RECORDS_SQL}) GROUP BY rec.id HAVING count(*) > 1
+"""
