@@ -292,3 +292,38 @@ DUPLICATE_KEYS_SQL = f"""
 SELECT rec.id AS id, count(*) AS records, count(DISTINCT response_id) AS responses
 FROM ({MUNICIPALITY_RECORDS_SQL}) GROUP BY rec.id HAVING count(*) > 1
 """
+
+
+def _region_imediata_sql(r: str) -> str:
+    uf = f'{r}."regiao-intermediaria"."UF"'
+    inter = f'{r}."regiao-intermediaria"'
+    inter_sql = (
+        f"CASE WHEN {inter} IS NULL THEN NULL ELSE struct_pack(id := TRY_CAST({inter}.id AS INTEGER), nome := {inter}.nome, \"UF\" := {uf}) END"
+    )
+    return f"CASE WHEN {r} IS NULL THEN NULL ELSE struct_pack(id := TRY_CAST({r}.id AS INTEGER), nome := {r}.nome, regiao_intermediaria := {inter_sql}) END"
+
+
+# Bronze municipalities: every record of each URL's latest valid response, SQL-safe names, int region ids.
+MUNICIPALITIES_BRONZE_SQL = f"""
+SELECT rec.id AS id, rec.nome AS nome, rec.microrregiao AS microrregiao, {_region_imediata_sql('rec."regiao-imediata"')} AS regiao_imediata
+FROM ({MUNICIPALITY_RECORDS_SQL})
+"""
+
+
+def _snapshot_sql(rank: int) -> str:
+    return f"""
+    SELECT r.id AS id, arg_max(r.nome, (requested_at, response_id, r.nome)) AS nome FROM (
+      SELECT response_id, requested_at, unnest(json_transform(body, '[{{"id":"BIGINT","nome":"VARCHAR"}}]')) AS r FROM (
+        SELECT *, row_number() OVER (PARTITION BY url ORDER BY requested_at DESC, response_id DESC) AS rk
+        FROM ({VALID_RESPONSES_SQL}) WHERE feed = 'municipios' AND valid) WHERE rk = {rank})
+    GROUP BY r.id"""
+
+
+# Municipalities added, removed or renamed between each URL's previous and latest valid response.
+FEED_CHANGES_SQL = f"""
+SELECT coalesce(n.id, o.id) AS municipio_id,
+       CASE WHEN o.id IS NULL THEN 'added' WHEN n.id IS NULL THEN 'removed' ELSE 'renamed' END AS change,
+       o.nome AS old_nome, n.nome AS new_nome
+FROM ({_snapshot_sql(2)}) o FULL OUTER JOIN ({_snapshot_sql(1)}) n ON o.id = n.id
+WHERE o.id IS NULL OR n.id IS NULL OR o.nome IS DISTINCT FROM n.nome
+"""
