@@ -70,3 +70,12 @@ def test_overwrite_refuses_non_table_folder(spark, scratch):
     parquet_overwrite(spark.range(3), f"{scratch}/table")
     parquet_overwrite(spark.range(5), f"{scratch}/table")
     assert spark.read.parquet(f"{scratch}/table").count() == 5
+
+
+def test_refresh_counts_match_reference_sql(spark, small, scratch):
+    from helpers import duck
+
+    paths = R.run_refresh(spark, small, f"{scratch}/lake")
+    got = {r.table_name: r.rows for r in R.table_counts(spark, paths).collect()}
+    want = dict(duck(small).execute(R.REFRESH_COUNTS_SQL).fetchall())
+    assert got == want
