@@ -1,14 +1,49 @@
-"""Connected components of a bipartite graph, as iterated DataFrame joins."""
+"""Connected components of a graph held as an edge table, as alternating star contractions."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from edulake.sources.tables import ensure_checkpoint_dir
+from edulake.sources.tables import stored
 
 
-def bipartite_components(edges: DataFrame, left: str, right: str, nodes: DataFrame | None = None, max_rounds: int = 100) -> DataFrame:
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Link every node's larger neighbours to the smallest node of its neighbourhood."""
+    both = edges.select("a", "b").union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    low = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
+    return both.join(low, "a").filter("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Link every node and its smaller neighbours to the smallest of them (``edges`` run from larger to smaller)."""
+    low = edges.groupBy("a").agg(F.min("b").alias("m"))
+    moved = edges.join(low, "a").filter("b > m").select(F.col("b").alias("a"), F.col("m").alias("b"))
+    return moved.union(low.select("a", F.col("m").alias("b"))).distinct()
+
+
+def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
+    """Components of the graph whose undirected edges are the ``left``, ``right`` pairs of ``edges``.
+
+    Output ``node, component``, one row per node that has an edge to another node; ``component`` is
+    the smallest node reachable. NULL ends and self-loops are ignored, repeated edges count once.
+
+    Each pass contracts the graph towards stars around the smallest nodes, so the number of passes
+    grows with the logarithm of the graph's size, also for long chains, and the loop ends only when
+    a pass changes nothing. A pass is a few aggregations and joins on single nodes; its edges are
+    stored in the shared folder, so the plan stays short and a lost executor costs one pass.
+    """
+    a, b = F.col(left), F.col(right)
+    now = stored(edges.filter(a != b).select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b")).distinct(), "components")
+    digest = F.count(F.lit(1)), F.bit_xor(F.xxhash64("a", "b"))
+    before, after = None, now.agg(*digest).first()
+    while before != after:
+        now = stored(_small_star(_large_star(now)), "components")
+        before, after = after, now.agg(*digest).first()
+    return now.select(F.col("a").alias("node"), F.col("b").alias("component")).union(now.select("b", "b").distinct())
+
+
+def bipartite_components(edges: DataFrame, left: str, right: str, nodes: DataFrame | None = None) -> DataFrame:
     """Connected components of the graph whose edges join ``left`` values to ``right`` values.
 
     Two ``left`` values belong to one component when a path of shared ``right`` values joins them,
@@ -16,33 +51,15 @@ def bipartite_components(edges: DataFrame, left: str, right: str, nodes: DataFra
     ``edges``, plus any extra ``nodes``, given as a one-column frame named ``left``): ``component``
     is the smallest ``left`` value of its component.
 
-    Minimum-label propagation: each round every ``right`` value takes the smallest label of its
-    ``left`` neighbours and every ``left`` value the smallest label of its ``right`` neighbours,
-    followed by a pointer jump (a label takes its own label's label) that shortens long chains.
-    Each round is two aggregations and joins over the edges, never a per-group collection; the
-    labels are checkpointed to the shared checkpoint folder every round so the plan stays short
-    and a lost executor costs one round at most. Stops when no label changes.
+    Each ``left`` value is linked to the smallest one that shares a ``right`` value with it; these
+    links join the same values as all pairs would.
     """
-    spark = edges.sparkSession
-    ensure_checkpoint_dir(spark)
-    e = edges.select(F.col(left).alias("l"), F.col(right).alias("r")).distinct().checkpoint()
+    e = edges.select(F.col(left).alias("l"), F.col(right).alias("r")).distinct()
+    links = e.join(e.groupBy("r").agg(F.min("l").alias("first")), "r").select("l", "first")
+    found = connected_components(links, "l", "first")
     ids = e.select("l")
     if nodes is not None:
         ids = ids.unionByName(nodes.select(F.col(left).alias("l")))
-    labels = ids.distinct().select("l", F.col("l").alias("label")).checkpoint()
-    for _ in range(max_rounds):
-        right_min = e.join(labels, "l").groupBy("r").agg(F.min("label").alias("rl"))
-        left_min = e.join(right_min, "r").groupBy("l").agg(F.min("rl").alias("nl"))
-        step = labels.join(left_min, "l", "left").select("l", F.least("label", F.coalesce("nl", "label")).alias("label"))
-        jumped = (
-            step.alias("a")
-            .join(step.select(F.col("l").alias("p"), F.col("label").alias("pl")), F.col("a.label") == F.col("p"), "left")
-            .select(F.col("a.l").alias("l"), F.least(F.col("a.label"), F.coalesce("pl", F.col("a.label"))).alias("label"))
-            .checkpoint()
-        )
-        changed = jumped.join(labels.withColumnRenamed("label", "old"), "l").filter(F.col("label") != F.col("old")).limit(1).count()
-        labels = jumped
-        if changed == 0:
-            break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
-    return labels.join(sizes, "label").select(F.col("l").alias("node"), F.col("label").alias("component"), "component_size")
+    labels = ids.distinct().join(found, F.col("l") == F.col("node"), "left").select("l", F.coalesce("component", "l").alias("component"))
+    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
+    return labels.join(sizes, "component").select(F.col("l").alias("node"), "component", "component_size")

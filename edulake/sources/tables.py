@@ -55,3 +55,14 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Make ``DataFrame.checkpoint()`` write under the shared folder (if the context has none yet)."""
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(shared_dir(spark))
+
+
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written once as a table in the shared folder and read back.
+
+    Later steps start from the stored rows: the plan behind them is cut, they are computed once
+    however often they are used, and a lost executor does not bring them back into question.
+    """
+    path = run_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
