@@ -14,13 +14,16 @@ from edulake.sources.tables import read_table, spread
 #: Word buckets as a power of two.
 BITS = 20
 
+#: Inflected forms share their beginning: the first so many bytes of a longer word count as well.
+STEMS = (4, 5)
+
 #: Bytes that end a sentence: line feed, exclamation mark, full stop and question mark.
 STOPS = np.zeros(256, bool)
 STOPS[[10, 33, 46, 63]] = True
 
 
 def _sentences(column: pa.Array):
-    """Word buckets, the sentence of each word, the text of each sentence, and where in its text it lies.
+    """Buckets of words and of their stems, the sentence of each, and each sentence's text and place in it.
 
     Sentences are numbered through the piece; one without a word is none.
     """
@@ -33,24 +36,28 @@ def _sentences(column: pa.Array):
     new[1:] = (text[1:] != text[:-1]) | (place[1:] != place[:-1])
     sentence = np.cumsum(new) - 1
     last = np.append(np.flatnonzero(new)[1:], len(begin)) - 1 if len(begin) else begin
-    return mixed(span_hashes(data, begin, end), BITS), sentence, text[new], begin[new] - starts[text[new]], end[last] - starts[text[new]]
+    longer = [np.flatnonzero(end - begin > n) for n in STEMS]
+    hashes = span_hashes(data, np.concatenate([begin, *(begin[x] for x in longer)]), np.concatenate([end, *(begin[x] + n for n, x in zip(STEMS, longer))]))
+    hashes[len(begin) :] += np.uint64(1)
+    return mixed(hashes, BITS), np.concatenate([sentence, *(sentence[x] for x in longer)]), text[new], begin[new] - starts[text[new]], end[last] - starts[text[new]]
 
 
-def fit(texts: pa.Array, labels: np.ndarray, steps: int = 150, rate: float = 0.15, least: int = 5, decay: float = 2e-5) -> dict[str, np.ndarray]:
+def fit(texts: pa.Array, labels: np.ndarray, steps: int = 300, rate: float = 0.1, least: int = 5, lean: float = 3.0, decay: float = 1e-5) -> dict[str, np.ndarray]:
     """Learn word weights so that the noisy-or of a document's sentence scores matches its label.
 
     A document is toxic with probability ``1 - product(1 - p)`` over its sentences' probabilities
-    ``p``. Words found in fewer than ``least`` of the texts are left out. Gradient descent with
+    ``p``. Words and stems take part if at least ``least`` of the texts have them, and toxic texts ``lean`` times as often as others. Gradient descent with
     per-weight step sizes (Adam) over the whole sample.
     """
     words, sentence, text, _, _ = _sentences(texts)
     pairs = np.unique((text[sentence].astype(np.int64) << BITS) | words)
-    common = np.bincount(pairs & ((1 << BITS) - 1), minlength=1 << BITS) >= least
-    keep = common[words]
+    toxic = labels > 0
+    found, bad = (np.bincount(x & ((1 << BITS) - 1), minlength=1 << BITS) for x in (pairs, pairs[toxic[pairs >> BITS]]))
+    telling = (found >= least) & (bad / toxic.sum() >= lean * (found - bad + 0.5) / (~toxic).sum())
+    keep = telling[words]
     pairs = np.unique((sentence[keep].astype(np.int64) << BITS) | words[keep])
     known, words = np.unique(pairs & ((1 << BITS) - 1), return_inverse=True)
     sentence = pairs >> BITS
-    toxic = labels > 0
     weights = np.zeros(len(known) + 1)
     weights[-1] = -5.0
     first, second = np.zeros_like(weights), np.zeros_like(weights)
@@ -86,8 +93,9 @@ def score_sentences(documents: DataFrame, model: dict[str, np.ndarray] | None, k
     def score(column: pa.Array) -> dict[str, object]:
         m = sent.value
         words, sentence, owner, begin, end = _sentences(column)
-        # each word counts once in its sentence, as in training
-        pairs = np.unique((sentence.astype(np.int64) << BITS) | words)
+        # each word or stem counts once in its sentence, as in training
+        known = m["words"][words] != 0
+        pairs = np.unique((sentence[known].astype(np.int64) << BITS) | words[known])
         z = np.bincount(pairs >> BITS, m["words"][pairs & ((1 << BITS) - 1)], minlength=len(owner)) + m["bias"][0]
         p = 1 / (1 + np.exp(-np.clip(z, -40, 40)))
         first = np.searchsorted(owner, np.arange(len(column) + 1))
