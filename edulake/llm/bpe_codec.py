@@ -49,8 +49,8 @@ class Codec:
     def __init__(self, vocabulary: Vocabulary) -> None:
         self.vocabulary = vocabulary
         self.encoding = tiktoken.Encoding("bpe", pat_str=PATTERN, mergeable_ranks={t: i for i, t in vocabulary.tokens.items()}, special_tokens={})
-        names = {i: s.encode() for s, i in vocabulary.special.items()}
-        tokens = [(vocabulary.tokens | names).get(i, b"") for i in range(max([*vocabulary.tokens, *names]) + 1)]
+        known = vocabulary.tokens | {i: s.encode() for s, i in vocabulary.special.items()}
+        tokens = [known.get(i, b"") for i in range(max(known) + 1)]
         self.length = np.array([len(t) for t in tokens], np.int64)
         self.begin = np.cumsum(self.length) - self.length
         self.bytes = np.frombuffer(b"".join(tokens), np.uint8)
