@@ -9,13 +9,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from edulake.llm.sending import sendable
 from edulake.sources.tables import read_table, spread, stored
 
 SHINGLE = 5
 
-#: Shingles of test items, or ids of documents, that may be sent to every task; more go through a shuffle.
-SENT_ROWS = 1_000_000
-
 
 def words_of(text: str) -> Column:
     """The words of a text: runs of letters and digits in lower case; NULL has none."""
@@ -27,11 +25,6 @@ def shingle_hashes(words: str) -> Column:
     return F.transform(words, lambda w, i: F.xxhash64(w, *(F.get(words, i + k) for k in range(1, SHINGLE))))
 
 
-def sendable(rows: DataFrame) -> DataFrame:
-    """``rows`` marked for sending to every task if there are at most ``SENT_ROWS``."""
-    return F.broadcast(rows) if rows.count() <= SENT_ROWS else rows
-
-
 def item_shingles(items: DataFrame, key: str, text: str) -> DataFrame:
     """``item, shingle, hash, n``: the distinct shingles of each distinct item text and their number.
 
