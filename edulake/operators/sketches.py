@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from edulake.sources.tables import stored
+
 # 2**53: hash values are cut to 53 bits so that they map exactly onto doubles in [0, 1).
 _UNIT = float(2**53)
 
@@ -80,8 +82,9 @@ def heavy_hitters(df: DataFrame, col: str, threshold: float, capacity: int = 200
     Output ``<col>, approx_share``.
     """
     eps = 1.0 / (capacity + 1)
-    parts = df.select(F.col(col).cast("bigint")).mapInArrow(_misra_gries(capacity), "key bigint, count bigint, rows bigint")
+    summaries = df.select(F.col(col).cast("bigint")).mapInArrow(_misra_gries(capacity), "key bigint, count bigint, rows bigint")
+    parts = stored(summaries, "heavy-hitters")
     n = parts.agg(F.sum("rows")).scalar()
     summed = parts.filter(F.col("rows") == 0).groupBy("key").agg(F.sum("count").alias("count"))
-    est = summed.select(F.col("key").alias(col), (F.col("count") / n + F.lit(eps / 2)).alias("approx_share"))
+    est = summed.select(F.col("key").alias(col), (F.try_divide(F.col("count"), n) + F.lit(eps / 2)).alias("approx_share"))
     return est.filter(F.col("approx_share") >= F.lit(threshold))

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from edulake.operators.transform import broadcast_if_small
-from edulake.sources.tables import ensure_checkpoint_dir
+from edulake.sources.tables import ensure_checkpoint_dir, stored
 
 
 QUARTILES = [0.25, 0.5, 0.75]
@@ -258,14 +258,14 @@ def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     other column has, so the moments of all pairs are taken as matrix products: each task turns
     its Arrow batches into ``k x k`` centred co-moment matrices with NumPy and emits one row per
     pair; the partitions are then merged exactly in Spark (pooled means, then centred sums plus the
-    between-partition terms), in tables of ``tasks x pairs`` rows. One scan of the input. ``r`` is
+    between-partition terms), in a stored table of ``tasks x pairs`` rows. One scan of the input. ``r`` is
     NULL when fewer than two rows remain or either column is constant over them (detected exactly
     from per-pair minima and maxima), clamped to [-1, 1], and exactly 1 on the diagonal.
     """
     cols = list(cols)
     k = len(cols)
     wide = df.select(*[_d(c).alias(f"x{i}") for i, c in enumerate(cols)])
-    parts = wide.mapInArrow(_comoment_batches(k), _COMOMENT_SCHEMA).filter(F.col("n") > 0)
+    parts = stored(wide.mapInArrow(_comoment_batches(k), _COMOMENT_SCHEMA).filter(F.col("n") > 0), "comoments")
     pooled = parts.groupBy("i", "j").agg(
         F.sum("n").alias("pooled_n"),
         (F.sum(F.col("n") * F.col("mx")) / F.sum("n")).alias("pooled_mx"),

@@ -55,7 +55,12 @@ def bronze_municipalities_with_source(responses: DataFrame) -> DataFrame:
 
 def bronze_municipalities(responses: DataFrame) -> DataFrame:
     """Bronze municipalities: one nested row per array element of the chosen responses."""
-    return bronze_municipalities_with_source(responses).drop(*_PROVENANCE)
+    return without_source(bronze_municipalities_with_source(responses))
+
+
+def without_source(records: DataFrame) -> DataFrame:
+    """Municipality records without the response they came from, as the bronze table holds them."""
+    return records.drop(*_PROVENANCE)
 
 
 # --------------------------------------------------------------------------- silver

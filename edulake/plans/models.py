@@ -44,14 +44,14 @@ def _metrics(pred: DataFrame, model: str) -> DataFrame:
         "cohorts",
         "rmse",
         "mae",
-        (F.lit(1.0) - F.col("sse") / (F.col("var") * F.col("cohorts"))).alias("r2"),
+        (F.lit(1.0) - F.try_divide(F.col("sse"), F.col("var") * F.col("cohorts"))).alias("r2"),
     )
 
 
 def dropout_rate_model(spark: SparkSession, source_dir: str, max_iter: int = 20, max_depth: int = 5) -> DataFrame:
     """Train a gradient-boosted regression of cohorts' final cumulative dropout rate on category,
     organisation, degree, modality, field and region; report RMSE, MAE and R² on train and
-    held-out cohorts next to a mean-only baseline: ``model, split, cohorts, rmse, mae, r2``."""
+    held-out cohorts next to a mean-only baseline: ``model, split, cohorts, rmse, mae, r2`` (``r2`` is NULL where all labels are equal)."""
     from pyspark.ml import Pipeline
     from pyspark.ml.feature import OneHotEncoder, VectorAssembler
     from pyspark.ml.regression import GBTRegressor
@@ -75,7 +75,8 @@ def dropout_rate_model(spark: SparkSession, source_dir: str, max_iter: int = 20,
     return _metrics(scored, "gradient_boosted_trees").unionByName(_metrics(baseline, "train_mean"))
 
 
-TRAJECTORY_YEARS = 7
+#: Cohorts are followed from the entry year through at most ten reference years.
+TRAJECTORY_YEARS = 10
 RATES = ["TAP", "TCA", "TDA"]
 
 

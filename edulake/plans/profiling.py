@@ -80,6 +80,11 @@ def rate_histograms(spark: SparkSession, source_dir: str, bins: int = HISTOGRAM_
     return stats.histogram(current_flow(spark, source_dir, S.RATE_COLUMNS), S.RATE_COLUMNS, bins)
 
 
+def flow_correlation_rounded(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The correlation matrix as reported: ``x, y, r`` with r to one decimal, half to even."""
+    return flow_correlation_matrix(spark, source_dir).select("x", "y", (F.rint(F.col("r") * 10) / 10).alias("r"))
+
+
 def measure_pair_density(spark: SparkSession, source_dir: str, bins: int = HISTOGRAM_BINS) -> DataFrame:
     return stats.pair_density(current_flow(spark, source_dir, MEASURES), MEASURES, bins)
 

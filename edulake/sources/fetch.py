@@ -35,6 +35,8 @@ class HttpTransport:
         import urllib.error
         import urllib.request
 
+        if not url.lower().startswith(("http://", "https://")):
+            return None, None, "not an http or https URL", 0
         attempt = 0
         while True:
             attempt += 1

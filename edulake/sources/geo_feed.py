@@ -1,7 +1,7 @@
 """The geography feed: validation of HTTP responses and parsing of their JSON arrays.
 
 Responses are rows (``response_id, feed, url, requested_at, status_code, body``). Validation and
-parsing are built-in expressions (``try_parse_json``, ``schema_of_variant``, ``from_json``), so
+parsing are built-in expressions (``from_json``), so
 the driver never holds a payload.
 """
 
@@ -14,19 +14,27 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+#: Reader options that accept texts of any length within a body.
+WHOLE = {"maxStringLen": str(2**31 - 1)}
+
+
 def rejection_reason(status_col: str = "status_code", body_col: str = "body") -> Column:
     """Why a response cannot be loaded, or NULL when it can.
 
     ``status``: the HTTP status is not 200; ``unparsable``: the body is NULL or not complete JSON;
     ``not_array``: the body parses but is not an array of objects (an empty array is valid).
     """
-    parsed = F.try_parse_json(F.col(body_col))
-    shape = F.schema_of_variant(parsed)
-    is_array_of_objects = shape.startswith("ARRAY<OBJECT<") | (shape == F.lit("ARRAY<VOID>"))
+    body = F.col(body_col)
+    # wrapped into an array, a body is complete JSON if exactly one element comes back
+    parsed = F.from_json(F.concat(F.lit("["), body, F.lit("]")), "array<string>", WHOLE)
+    complete = F.coalesce(F.size(parsed) == 1, F.lit(False)) & (F.trim(body) != "")
+    # elements other than objects, null included, read as NULL or fail the whole array
+    elements = F.from_json(body, "array<struct<id:string>>", WHOLE)
+    is_array_of_objects = body.rlike(r"^\s*\[") & F.coalesce(F.forall(elements, lambda x: x.isNotNull()), F.lit(False))
     status = F.col(status_col)
     return (
         F.when(status.isNull() | (status != F.lit(200)), F.lit("status"))
-        .when(parsed.isNull(), F.lit("unparsable"))
+        .when(~F.coalesce(complete, F.lit(False)), F.lit("unparsable"))
         .when(~is_array_of_objects, F.lit("not_array"))
     )
 
@@ -71,5 +79,5 @@ def json_records(df: DataFrame, body_col: str, record: T.StructType, keep: Seque
     Unknown keys are dropped, missing keys and JSON null give NULL, numbers in text fields become
     their text and escapes are decoded. ``keep`` columns of the response ride along.
     """
-    parsed = F.from_json(F.col(body_col), T.ArrayType(record))
+    parsed = F.from_json(F.col(body_col), T.ArrayType(record), WHOLE)
     return df.select(*keep, F.explode(parsed).alias("__r")).select(*keep, "__r.*")

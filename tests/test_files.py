@@ -48,20 +48,34 @@ def workbook(sheet_name="DADOS", with_rels=True) -> bytes:
 
 def test_xlsx_rows(spark):
     df = spark.createDataFrame([("w1", workbook())], "k string, content binary")
-    got = sorted(tuple(r) for r in xlsx_rows(df, "k", "content", "DADOS", ["NAME", "CODE"], "A", "B", header_row=3).collect())
+    got = sorted(tuple(r) for r in xlsx_rows(df, "k", "content", "DADOS", ["NAME", "CODE"], ["CODE"], "A", "B", header_row=3, last_row=7).collect())
     assert got == [("w1", 4, "São Paulo", "0123"), ("w1", 5, None, "35"), ("w1", 6, "rich", "77")]
 
 
+def test_xlsx_rows_left_out_end_nothing(spark):
+    cell = lambda ref, text: f'<c r="{ref}" t="inlineStr"><is><t>{text}</t></is></c>'
+    kept = "".join(f'<row r="{n}">{cell(f"A{n}", n)}{cell(f"B{n}", "x")}</row>' for n in (10, 11, 13, 14, 20))
+    with zipfile.ZipFile(io.BytesIO(workbook())) as old, zipfile.ZipFile(out := io.BytesIO(), "w") as new:
+        for name in old.namelist():
+            data = old.read(name)
+            if name.endswith("sheet9.xml"):
+                data = f'<worksheet {NS}><sheetData><row r="9">{cell("A9", "CODE")}{cell("B9", "NAME")}</row>{kept}<row r="22">{cell("A22", "a footer")}</row></sheetData></worksheet>'
+            new.writestr(name, data)
+    df = spark.createDataFrame([("w1", out.getvalue())], "k string, content binary")
+    got = xlsx_rows(df, "k", "content", "DADOS", ["CODE", "NAME"], ["CODE", "NAME"], "A", "B").collect()
+    assert sorted(r.linha for r in got) == [10, 11, 13, 14, 20]
+
+
 def test_xlsx_missing_sheet_fails(spark):
     df = spark.createDataFrame([("w1", workbook("OTHERNAME"))], "k string, content binary")
     with pytest.raises(Exception, match="no sheet named"):
-        xlsx_rows(df, "k", "content", "DADOS", ["CODE"], "A", "B", header_row=3).collect()
+        xlsx_rows(df, "k", "content", "DADOS", ["CODE"], ["CODE"], "A", "B", header_row=3).collect()
 
 
 def test_xlsx_unpacked_bound(spark):
     df = spark.createDataFrame([("w1", workbook())], "k string, content binary")
     with pytest.raises(Exception, match="over the bound"):
-        xlsx_rows(df, "k", "content", "DADOS", ["CODE"], "A", "B", header_row=3, max_unpacked_bytes=100).collect()
+        xlsx_rows(df, "k", "content", "DADOS", ["CODE"], ["CODE"], "A", "B", header_row=3, max_unpacked_bytes=100).collect()
 
 
 def test_zip_members(spark):
@@ -77,6 +91,8 @@ def test_zip_members(spark):
     assert members[("ok.zip", "a.xlsx")].size == 10 and members[("ok.zip", "a.xlsx")].content == b"x" * 10
     assert members[("ok.zip", "docs/")].is_dir
     assert {r.archive for r in got if r.error} == {"bad.zip", "none.zip"}
+    bounded = {r.member: r for r in zip_members(df.filter("k = 'ok.zip'"), "k", "content", with_content=True, max_member_bytes=5).collect()}
+    assert "over 5" in bounded["a.xlsx"].error and bounded["docs/b.xlsx"].content == b"y" * 3 and bounded["c.txt"].content == b"z"
     top = zip_members(df, "k", "content", name_pattern=glob_pattern("*.xlsx")).collect()
     assert sorted(r.member for r in top if r.error is None) == ["a.xlsx"]
 
