@@ -15,11 +15,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from edulake.operators.transform import broadcast_if_small
-from edulake.sources.tables import ensure_checkpoint_dir, stored
+from edulake.sources.tables import stored
 
 
 QUARTILES = [0.25, 0.5, 0.75]
@@ -124,26 +124,64 @@ def _long_doubles(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return unpivot(df, cols, "double").filter(F.col("value").isNotNull())
 
 
+def exact_quartiles(long: DataFrame, keys: Sequence[str], accuracy: int = 10000) -> DataFrame:
+    """``keys, q``: the three quartiles of ``value`` within each group, interpolated between neighbours.
+
+    ``long`` (stored, as it is read three times) has no NULL values. A sketch of fixed size brackets
+    each quartile between two values; the values below are counted, and only those inside the
+    bracket, about four in ``accuracy``, are ranked. So no task holds all values of a group.
+    """
+    v, keys = F.col("value"), list(keys)
+    probes = [p + side * 2 / accuracy for p in QUARTILES for side in (-1, 1)]
+    sketch = stored(long.groupBy(*keys).agg(F.count(v).alias("n"), F.percentile_approx(v, probes, accuracy).alias("ends")), "quartile-brackets")
+    held = long.join(sketch, keys)
+    places = range(len(QUARTILES))
+    low, high = [F.col("ends")[2 * i] for i in places], [F.col("ends")[2 * i + 1] for i in places]
+    outside = held.groupBy(*keys, "n").agg(
+        F.array(*(F.count_if(v < low[i]) for i in places)).alias("below"),
+        F.array(*(F.max(F.when(v < low[i], v)) for i in places)).alias("before"),
+        F.array(*(F.min(F.when(v > high[i], v)) for i in places)).alias("behind"),
+    )
+    inside = held.select(*keys, "value", F.explode(F.array_compact(F.array(*(F.when(v.between(low[i], high[i]), F.lit(i)) for i in places)))).alias("place"))
+    counted = inside.groupBy(*keys, "place", "value").agg(F.count(F.lit(1)).alias("times"))
+    ranked = counted.withColumn("rank", F.sum("times").over(Window.partitionBy(*keys, "place").orderBy("value"))).join(outside, keys)
+    rank = F.col("rank") + F.get("below", F.col("place"))
+    at = F.get(F.array(*map(F.lit, QUARTILES)), F.col("place")) * (F.col("n") - 1)
+    first, last = F.floor(at), F.ceil(at)
+    ends = ranked.groupBy(*keys, "place").agg(
+        F.first(at).alias("at"),
+        F.coalesce(F.min(F.when(F.get("below", F.col("place")) > first, F.get("before", F.col("place")))), F.min(F.when(rank > first, v)), F.first(F.get("behind", F.col("place")))).alias("low"),
+        F.coalesce(F.min(F.when(F.get("below", F.col("place")) > last, F.get("before", F.col("place")))), F.min(F.when(rank > last, v)), F.first(F.get("behind", F.col("place")))).alias("high"),
+    )
+    share = F.col("at") - F.floor("at")
+    value = F.when(F.col("low") == F.col("high"), F.col("low")).otherwise((1 - share) * F.col("low") + share * F.col("high"))
+    found = ends.groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct("place", value.alias("value")))).alias("found"))
+    return found.select(*keys, F.transform("found", lambda x: x["value"]).alias("q"))
+
+
 def describe(df: DataFrame, cols: Sequence[str], approx: bool = False, accuracy: int = 10000) -> DataFrame:
     """Summary statistics per column over its non-NULL values, as doubles.
 
     Output ``column_name, count, mean, std, min, q25, q50, q75, max``; ``std`` is the sample
     deviation (NULL below two values); columns without values have NULL statistics and count 0.
     Values are unpivoted to ``(column, value)`` and aggregated per column, so the final merge of
-    each column runs in its own task. Exact quartiles keep one value -> count map per column;
-    ``approx=True`` uses a bounded-memory sketch instead, for columns with billions of distinct values.
+    each column runs in its own task. Quartiles are exact (see :func:`exact_quartiles`);
+    ``approx=True`` takes them from a sketch instead and reads the input once.
     """
     cols = list(cols)
     v = F.col("value")
-    q = F.percentile_approx(v, QUARTILES, accuracy) if approx else F.percentile(v, QUARTILES)
-    per = _long_doubles(df, cols).groupBy("column_name").agg(
+    long = _long_doubles(df, cols) if approx else stored(_long_doubles(df, cols), "values")
+    sketched = [F.percentile_approx(v, QUARTILES, accuracy).alias("q")] if approx else []
+    per = long.groupBy("column_name").agg(
         F.count(v).alias("count"),
         F.avg(v).alias("mean"),
         F.stddev_samp(v).alias("std"),
         F.min(v).alias("min"),
-        q.alias("q"),
         F.max(v).alias("max"),
+        *sketched,
     )
+    if not approx:
+        per = per.join(exact_quartiles(long, ["column_name"]), "column_name")
     per = per.select(
         "column_name", "count", "mean", "std", "min",
         F.col("q")[0].cast("double").alias("q25"), F.col("q")[1].cast("double").alias("q50"), F.col("q")[2].cast("double").alias("q75"),
@@ -301,21 +339,9 @@ def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 # --------------------------------------------------------------------------- fences, outliers, boxes
 
 
-def fences(df: DataFrame, cols: Sequence[str], k: float = 1.5) -> DataFrame:
-    """One row with the quartiles and fences of each column: ``q1_i, q2_i, q3_i, lower_i, upper_i``."""
-    one = df.agg(*[F.percentile(_d(c), QUARTILES).alias(f"q{i}") for i, c in enumerate(cols)])
-    out = []
-    for i, _ in enumerate(cols):
-        q = F.col(f"q{i}")
-        q1, q2, q3 = q[0].cast("double"), q[1].cast("double"), q[2].cast("double")
-        out += [q1.alias(f"q1_{i}"), q2.alias(f"q2_{i}"), q3.alias(f"q3_{i}")]
-        out += [(q1 - F.lit(k) * (q3 - q1)).alias(f"lower_{i}"), (q3 + F.lit(k) * (q3 - q1)).alias(f"upper_{i}")]
-    return one.select(out)
-
-
 def column_fences(long: DataFrame, k: float = 1.5) -> DataFrame:
-    """Per column of a long ``(column_name, value)`` frame: ``q1, median, q3, iqr, lower, upper``."""
-    q = long.groupBy("column_name").agg(F.percentile("value", QUARTILES).alias("q"))
+    """Per column of a stored long ``(column_name, value)`` frame: ``q1, median, q3, iqr, lower, upper``."""
+    q = exact_quartiles(long, ["column_name"])
     q1, q2, q3 = F.col("q")[0].cast("double"), F.col("q")[1].cast("double"), F.col("q")[2].cast("double")
     return q.select(
         "column_name",
@@ -333,7 +359,7 @@ def _against_fences(df: DataFrame, cols: Sequence[str], k: float) -> DataFrame:
 
     The fences table has one row per column, so broadcasting it back is bounded by the column list.
     """
-    long = _long_doubles(df, cols)
+    long = stored(_long_doubles(df, cols), "values")
     f = column_fences(long, k)
     v, lo, hi = F.col("value"), F.col("lower"), F.col("upper")
     counted = long.join(F.broadcast(f), "column_name").groupBy("column_name").agg(
@@ -362,7 +388,7 @@ def outlier_rows(df: DataFrame, col: str, k: float = 1.5, keep: Sequence[str] =
 
     Output ``keep`` columns, ``value`` and the two fences.
     """
-    bounds = fences(df, [col], k).select(F.struct(F.col("lower_0").alias("lower"), F.col("upper_0").alias("upper"))).scalar()
+    bounds = column_fences(stored(_long_doubles(df, [col]), "values"), k).select(F.struct("lower", "upper")).scalar()
     lower, upper = bounds.getField("lower"), bounds.getField("upper")
     v = F.col(col)
     return df.filter((v.cast("double") < lower) | (v.cast("double") > upper)).select(*keep, v.alias("value"), lower.alias("lower"), upper.alias("upper"))
@@ -397,13 +423,10 @@ def grouped_box_stats(df: DataFrame, measures: Sequence[str], groupings: Sequenc
     Output ``measure, group_column, group_value, q1, median, q3, lower, upper, lower_whisker,
     upper_whisker, outliers``. Rows with a NULL group or value take no part. Each row is unpivoted
     into ``(measure, grouping, group, value)``; pass one computes per-group quartiles, which are
-    joined back for pass two. The needed columns of the input are checkpointed once to the shared
-    checkpoint folder, so both passes and the size check of the per-group table read stored rows
-    instead of recomputing the input; the per-group table is broadcast only below a bounded row
+    joined back for pass two. These rows are stored once, so all passes and the size check of the
+    per-group table read them instead of recomputing the input; the per-group table is broadcast only below a bounded row
     count, otherwise joined with a shuffle.
     """
-    ensure_checkpoint_dir(df.sparkSession)
-    df = df.select(*dict.fromkeys([*measures, *groupings])).checkpoint()
     items = []
     for g in groupings:
         for m in measures:
@@ -415,9 +438,9 @@ def grouped_box_stats(df: DataFrame, measures: Sequence[str], groupings: Sequenc
                     _d(m).alias("value"),
                 )
             )
-    long = df.select(F.inline(F.array(*items))).filter(F.col("group_value").isNotNull() & F.col("value").isNotNull())
+    long = stored(df.select(F.inline(F.array(*items))).filter(F.col("group_value").isNotNull() & F.col("value").isNotNull()), "values")
     keys = ["measure", "group_column", "group_value"]
-    q = long.groupBy(*keys).agg(F.percentile("value", QUARTILES).alias("q"))
+    q = exact_quartiles(long, keys)
     q1, q2, q3 = F.col("q")[0].cast("double"), F.col("q")[1].cast("double"), F.col("q")[2].cast("double")
     stats = q.select(
         *keys,

@@ -14,6 +14,7 @@ from edulake.plans import geography
 from edulake.plans.flow import current_flow
 from edulake.plans.flow import CURRENT_FLOW_ROWS_SQL as _CUR
 from edulake.plans.geography import MUNICIPALITY_NAMES_SQL, STATES_SILVER_SQL
+from edulake.sources.tables import stored
 
 HOT_KEY_COLUMNS = ["CO_IES", "CO_CURSO", "CO_UF", "CO_MUNICIPIO"]
 
@@ -23,8 +24,9 @@ def hot_keys(df: DataFrame, cols: list[str], threshold: float) -> DataFrame:
     ``column_name, value, rows, share``. Counts are combined map-side, so a hot value costs one
     row per task in the shuffle."""
     long = unpivot(df, cols, "bigint")
-    counts = long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("rows"))
-    n = df.agg(F.count(F.lit(1))).scalar()
+    counts = stored(long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("rows")), "key-counts")
+    # every row has one value per column, NULL included
+    n = counts.filter(F.col("column_name") == cols[0]).agg(F.sum("rows")).scalar()
     return counts.select("column_name", "value", "rows", (F.col("rows") / n).alias("share")).filter(F.col("share") >= F.lit(threshold))
 
 

@@ -78,17 +78,6 @@ CATEGORY_COLUMNS = [
 ]
 
 
-def bronze_flow_schema() -> T.StructType:
-    """Schema of the bronze flow table: provenance, then the 31 typed sheet columns."""
-    fields = [
-        T.StructField("arquivo", T.StringType()),
-        T.StructField("linha", T.IntegerType()),
-        T.StructField("publicado_em", T.TimestampNTZType()),
-    ]
-    fields += [T.StructField(n, _simple(t)) for n, t in SHEET_COLUMNS]
-    return T.StructType(fields)
-
-
 def _simple(name: str) -> T.DataType:
     return {
         "string": T.StringType(),

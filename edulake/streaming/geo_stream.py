@@ -53,6 +53,6 @@ def quarantined(spark: SparkSession, out_dir: str) -> DataFrame:
 def geo_stream_validation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Validate the feed responses as a stream; return accepted, rejected and records per feed."""
     base = run_dir(spark, "geo-stream")
-    responses = table_stream(spark, table_glob(source_dir, "geo_responses"), max_files_per_trigger=1)
+    responses = table_stream(spark, table_glob(source_dir, "geo_responses"))
     run_until_caught_up(start_validation(spark, responses, base, f"{base}/checkpoint"))
     return validation_counts(spark, base)

@@ -32,6 +32,6 @@ def tracked_links(spark: SparkSession, table_dir: str) -> DataFrame:
 def portal_link_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stream the fetched portal pages; return per URL the link of its latest fetch offering one."""
     base = run_dir(spark, "portal-stream")
-    pages = table_stream(spark, table_glob(source_dir, "portal_pages"), max_files_per_trigger=1)
+    pages = table_stream(spark, table_glob(source_dir, "portal_pages"))
     run_until_caught_up(start_link_tracking(spark, pages, f"{base}/links", f"{base}/checkpoint"))
     return tracked_links(spark, f"{base}/links")

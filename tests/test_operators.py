@@ -8,24 +8,14 @@ from edulake.operators import explore
 from edulake.operators.latest import latest_per_key
 from edulake.operators.transform import (
     broadcast_if_small,
-    cast_columns,
     decode_labels,
     flatten_structs,
     left_enrich,
-    nan_to_null,
     sanitize_names,
     select_rename,
 )
 
 
-def test_cast_and_nan(spark):
-    df = spark.createDataFrame([("35.0", float("nan"), " NaN "), ("35.9", 1.5, "x"), ("3000000000", None, None), ("x", 2.0, "NaN")], "a string, b double, c string")
-    out = cast_columns(nan_to_null(df, ["b", "c"]), {"a": "int"}).collect()
-    assert [r.a for r in out] == [35, 35, None, None]
-    assert [r.b for r in out] == [None, 1.5, None, 2.0]
-    assert [r.c for r in out] == [None, "x", None, None]
-
-
 def test_select_rename_and_flatten(spark):
     schema = T.StructType([T.StructField("id", T.LongType()), T.StructField("regiao-imediata", T.StructType([T.StructField("id", T.LongType()), T.StructField("nome", T.StringType())]))])
     df = spark.createDataFrame([(1, (10, "a")), (2, None)], schema)

@@ -106,3 +106,14 @@ def test_quartiles_match_numpy(spark):
     for p, v in zip((0.25, 0.5, 0.75), (approx.q25, approx.q50, approx.q75)):
         assert (clean < v).sum() <= p * n + 0.01 * n and (clean <= v).sum() >= p * n - 0.01 * n
     assert df.select(F.count("v")).first()[0] == n
+
+
+def test_exact_quartiles_of_groups_of_all_sizes(spark):
+    import numpy as np
+
+    rng = np.random.default_rng(5)
+    groups = {n: rng.integers(0, 1 + n // 2, n).astype(float) for n in range(1, 45)} | {100: rng.normal(size=30_000), 101: np.repeat([1.0, 2.0], 8_000), 102: rng.integers(0, 9, 20_001).astype(float)}
+    rows = [(g, float(v)) for g, values in groups.items() for v in values]
+    got = {r.g: r.q for r in stats.exact_quartiles(spark.createDataFrame(rows, "g int, value double"), ["g"]).collect()}
+    for g, values in groups.items():
+        assert np.allclose(got[g], np.percentile(values, [25, 50, 75]), rtol=0, atol=1e-12), g
