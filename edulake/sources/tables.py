@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,13 +35,17 @@ def shared_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
     Jobs that write intermediate tables, checkpoints or streaming state put them here, so every
-    executor sees them and a lost executor loses nothing. Raises when the setting is absent: set
-    it (``--conf spark.checkpoint.dir=...``) to a folder on shared storage.
+    executor sees them and a lost executor loses nothing. Without the setting, a session that runs
+    on this machine alone gets a temporary folder; on a cluster it is an error: set
+    ``--conf spark.checkpoint.dir=...`` to a folder on shared storage.
     """
     conf = spark.sparkContext.getConf()
     d = conf.get("spark.checkpoint.dir", None) or spark.conf.get("spark.checkpoint.dir", None)
     if not d:
         d = spark.sparkContext.getCheckpointDir()
+    if not d and spark.sparkContext.master.partition("[")[0] == "local":
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="edulake-"))
+        d = spark.sparkContext.getCheckpointDir()
     if not d:
         raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder on shared storage")
     return d.rstrip("/")

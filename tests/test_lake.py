@@ -1,12 +1,15 @@
 """The lake refresh: dependency order, reruns, SQL registration and load reports."""
 
+import os
+
+import pytest
 from pyspark.sql import functions as F
 
 from edulake import schemas as S
 from edulake.plans import flow as FL
 from edulake.plans import geography as G
 from edulake.plans import refresh as R
-from edulake.sources.lake import load_report
+from edulake.sources.lake import external_table, load_report, parquet_overwrite, table_location
 from helpers import canon, rows
 
 
@@ -55,12 +58,6 @@ def test_overwrite_replaces(spark, small, scratch):
 
 
 def test_overwrite_refuses_non_table_folder(spark, scratch):
-    import os
-
-    import pytest
-
-    from edulake.sources.lake import parquet_overwrite
-
     os.makedirs(f"{scratch}/notes", exist_ok=True)
     with open(f"{scratch}/notes/readme.txt", "w") as f:
         f.write("kept")
@@ -79,3 +76,33 @@ def test_refresh_counts_match_reference_sql(spark, small, scratch):
     got = {r.table_name: r.rows for r in R.table_counts(spark, paths).collect()}
     want = dict(duck(small).execute(R.REFRESH_COUNTS_SQL).fetchall())
     assert got == want
+
+
+def test_failed_load_leaves_the_old_table(spark, scratch):
+    path = f"{scratch}/kept"
+    parquet_overwrite(spark.range(7), path)
+    with pytest.raises(Exception, match="broken source"):
+        parquet_overwrite(spark.range(3).select(F.when(F.col("id") == 2, F.raise_error(F.lit("broken source"))).otherwise(F.col("id")).alias("id")), path)
+    assert spark.read.parquet(path).count() == 7
+
+
+def test_failed_step_stops_the_refresh(spark, small, scratch):
+    # a feed without a valid state response
+    for table in ("geo_responses", "flow_sheet_rows"):
+        rows = spark.read.parquet(f"{small}/{table}.parquet")
+        (rows.filter("feed <> 'estados'") if table == "geo_responses" else rows).write.parquet(f"{scratch}/in/{table}.parquet")
+    with pytest.raises(Exception, match="no valid state response"):
+        R.run_refresh(spark, f"{scratch}/in", f"{scratch}/lake")
+    assert not os.path.exists(f"{scratch}/lake")
+
+
+def test_second_registration_changes_nothing(spark, scratch):
+    for name in ("one", "two"):
+        parquet_overwrite(spark.range(len(name)), f"{scratch}/{name}")
+    schema = spark.range(1).schema
+    external_table(spark, "registry_test", "numbers", f"{scratch}/one", schema, f"{scratch}/catalog")
+    external_table(spark, "registry_test", "numbers", f"{scratch}/one", schema, f"{scratch}/catalog")
+    before = table_location(spark, "registry_test", "numbers")
+    with pytest.raises(ValueError, match="exists at"):
+        external_table(spark, "registry_test", "numbers", f"{scratch}/two", schema, f"{scratch}/catalog")
+    assert table_location(spark, "registry_test", "numbers") == before

@@ -58,3 +58,15 @@ def test_components_match_union_find(spark):
     nodes = spark.createDataFrame([(c,) for c, _ in edges] + [(999,)], "code long")
     got = {r.node: (r.component, r.component_size) for r in bipartite_components(df, "code", "name", nodes=nodes).collect()}
     assert got == want
+
+
+def test_long_chain_is_one_component(spark):
+    # 400 codes linked through names two by two, the smallest code at the far end
+    chain = [*range(1, 400), 0]
+    rows = [(code, f"name{k + side}") for k, code in enumerate(chain) for side in (0, 1)]
+    got = bipartite_components(spark.createDataFrame(rows, "code int, name string"), "code", "name").collect()
+    assert len(got) == 400 and {(r.component, r.component_size) for r in got} == {(0, 400)}
+
+
+def test_heavy_hitters_of_an_empty_table(spark):
+    assert heavy_hitters(spark.createDataFrame([], "k bigint"), "k", 0.1).count() == 0
