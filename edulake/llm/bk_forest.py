@@ -16,8 +16,8 @@ def distance(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 class BkForest:
     """One tree per group: a child hangs below its parent at their Hamming distance.
 
-    ``tree`` gives the group of each code, from 0 on; codes of a group are distinct. A search
-    compares a code with a node and follows only the edges whose distance differs from the one found by at most the radius.
+    ``tree`` gives the group of each code, from 0 on; codes of a group are distinct. A search compares a code
+    with a node and follows only the edges whose distance differs from the one found by at most the radius.
     """
 
     def __init__(self, codes: np.ndarray, tree: np.ndarray) -> None:

@@ -73,10 +73,10 @@ class Codec:
     def encode_plain(self, text: bytes) -> list[np.ndarray]:
         """Ids of a text without special strings.
 
-        A word ends wherever a visible ASCII sign is followed by white space, whatever stands around
-        it, so there a chunk's own encoding and that of the whole text agree. From the last such place
-        before a cut to the first one behind it the text is encoded anew; a window that finds none in the next chunk runs on
-        into those behind it.
+        A word ends wherever a visible ASCII sign is followed by white space, whatever stands around it, so
+        there a chunk's own encoding and that of the whole text agree. From the last such place before a cut
+        to the first one behind it the text is encoded anew; a window that finds none in the next chunk runs
+        on into those behind it.
         """
         data = np.frombuffer(text, np.uint8)
         cuts = chunk_cuts(data) if len(data) > WINDOW else data[:0]

@@ -16,7 +16,9 @@ PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """``source`` is the file's text; ``tokens`` the bytes of each id; ``merges`` the pairs of ids in order of rank with what they become; ``special`` the ids of strings that are one token wherever they stand."""
+    """``source`` is the file's text; ``tokens`` the bytes of each id; ``merges`` the pairs of ids in order of
+    rank with what they become; ``special`` the ids of strings that are one token wherever they stand.
+    """
 
     source: str
     tokens: dict[int, bytes]
@@ -50,7 +52,9 @@ def read_source(path: str | None) -> str:
 
 @lru_cache(maxsize=2)
 def parse(source: str) -> Vocabulary:
-    """Read a vocabulary; one that normalises, adds spaces or treats special strings in ways not handled here is refused."""
+    """Read a vocabulary; one that normalises, adds spaces or treats special strings in ways not handled here
+    is refused.
+    """
     found = json.loads(source)
     model, split, special = found["model"], found["pre_tokenizer"], found["added_tokens"]
     if model["type"] != "BPE" or found["normalizer"] or split["type"] != "ByteLevel" or split["add_prefix_space"] or not split.get("use_regex", True) or any(t["lstrip"] or t["rstrip"] or t["single_word"] for t in special):

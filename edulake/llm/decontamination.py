@@ -28,7 +28,8 @@ def shingle_hashes(words: str) -> Column:
 def item_shingles(items: DataFrame, key: str, text: str) -> DataFrame:
     """``item, shingle, hash, n``: the distinct shingles of each distinct item text and their number.
 
-    ``item`` is a hash of the words, so texts listed twice are searched once. Items of fewer than five words have no shingle.
+    ``item`` is a hash of the words, so texts listed twice are searched once. Items of fewer than five words
+    have no shingle.
     """
     words = items.select(words_of(text).alias("words")).filter(F.size("words") >= SHINGLE)
     runs = F.transform(F.sequence(F.lit(1), F.size("words") - SHINGLE + 1), lambda i: F.slice("words", i, SHINGLE))
@@ -40,9 +41,10 @@ def item_shingles(items: DataFrame, key: str, text: str) -> DataFrame:
 def item_sketches(shingles: DataFrame, least: float) -> DataFrame:
     """The MinHash sketch of each item: its ``m`` shingles of smallest hash, ``item, hash``.
 
-    Items are partitioned by size, doubling from one to the next. A document with the share ``least`` of an item's shingles
-    lacks at most the rest, so ``m`` is one more than the rest of the largest item in the partition: at
-    least one shingle of the sketch must then be in the document, and no contained item is missed.
+    Items are partitioned by size, doubling from one to the next. A document with the share ``least`` of an
+    item's shingles lacks at most the rest, so ``m`` is one more than the rest of the largest item in the
+    partition: at least one shingle of the sketch must then be in the document, and no contained item is
+    missed.
     """
     largest = F.pow(F.lit(2), F.floor(F.log2("n")) + 1) - 1
     m = (F.floor((1 - least) * largest + 1e-9) + 1).cast("int")
@@ -51,11 +53,13 @@ def item_sketches(shingles: DataFrame, least: float) -> DataFrame:
 
 
 def contained_items(documents: DataFrame, items: DataFrame, least: float = 0.8, key: str = "doc_id", text: str = "text", item_key: str = "item_id", item_text: str = "text") -> DataFrame:
-    """``key, item_key, containment`` of every document and test item it contains, ``containment`` from ``least`` to 1.
+    """``key, item_key, containment`` of every document and test item it contains, ``containment`` from
+    ``least`` to 1.
 
-    Documents that share a shingle with an item's sketch are candidates; for these the exact share
-    of the item's shingles is counted, word by word. Texts that are NULL or shorter than five words contain nothing and are contained nowhere. Other
-    columns are not read; items listed twice, or with equal words, are each reported.
+    Documents that share a shingle with an item's sketch are candidates; for these the exact share of the
+    item's shingles is counted, word by word. Texts that are NULL or shorter than five words contain nothing
+    and are contained nowhere. Other columns are not read; items listed twice, or with equal words, are each
+    reported.
     """
     shingles = stored(item_shingles(items, item_key, item_text), "item-shingles")
     sketches = stored(item_sketches(shingles, least).select("hash").distinct(), "item-sketches")

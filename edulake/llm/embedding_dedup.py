@@ -48,10 +48,11 @@ def block_edges(size: int) -> np.ndarray:
 
 
 def compare(left: np.ndarray, right: np.ndarray, block: int, budgets: np.ndarray, rotation: np.ndarray, cosine: float, rows: int = 32):
-    """Yield pairs (places in ``left`` and ``right``) whose cosine reaches ``cosine`` and whose first block within budget is ``block``.
+    """Yield pairs (places in ``left`` and ``right``) whose cosine reaches ``cosine`` and whose first block
+    within budget is ``block``.
 
-    Candidates are those within budget in this block. As a pair may be within budget in several
-    blocks, only the first one reports it.
+    Candidates are those within budget in this block. As a pair may be within budget in several blocks, only
+    the first one reports it.
     """
     edges = block_edges(left.shape[1])
     own = slice(edges[block], edges[block + 1])
@@ -91,8 +92,9 @@ def rotations(known: DataFrame, vector: str) -> dict[int, tuple[np.ndarray, np.n
 def link_vectors(known: DataFrame, cosine: float) -> DataFrame:
     """``a, b, links`` for vectors of the same ``kind`` whose cosine is at least ``cosine``.
 
-    ``known`` has distinct vectors ``id, kind, vector, n``, where ``n`` says how many rows have this one. Per task and vector ``a`` there is a row with the
-    number of ``links`` found there, copies counted, and some ``b`` that it is connected to; over all tasks these connect what all links would.
+    ``known`` has distinct vectors ``id, kind, vector, n``, where ``n`` says how many rows have this one. Per
+    task and vector ``a`` there is a row with the number of ``links`` found there, copies counted, and some
+    ``b`` that it is connected to; over all tasks these connect what all links would.
 
     Within a block, vectors in range lie in the same or in neighbouring bins along its first axis, so each
     vector goes to its own bin and, as a guest, to the next one. A full bin is dealt out in tiles.
@@ -144,10 +146,11 @@ def link_vectors(known: DataFrame, cosine: float) -> DataFrame:
 def near_duplicates(embeddings: DataFrame, cosine: float = 0.93, key: str = "vec_id", vector: str = "embedding", kind: str = "label") -> DataFrame:
     """``key, n_links, component_id, kept`` of every row.
 
-    Rows link if they have the same ``kind``, not NULL, and vectors of equal length whose cosine is at least ``cosine``. ``n_links``
-    counts the other rows linked directly, ``component_id`` is the smallest key (a unique integer) reachable over links,
-    the row's own included, and ``kept`` says whether that is the row itself. Vectors that are NULL, empty or zero, or hold
-    a NULL, NaN or infinite component, link with nothing. Other columns are not read.
+    Rows link if they have the same ``kind``, not NULL, and vectors of equal length whose cosine is at least
+    ``cosine``. ``n_links`` counts the other rows linked directly, ``component_id`` is the smallest key (a
+    unique integer) reachable over links, the row's own included, and ``kept`` says whether that is the row
+    itself. Vectors that are NULL, empty or zero, or hold a NULL, NaN or infinite component, link with
+    nothing. Other columns are not read.
 
     Equal vectors are compared once, with the number of rows that have them.
     """

@@ -47,9 +47,11 @@ def _grams(column: pa.Array):
 
 
 def train(labelled: DataFrame, smoothing: float = 0.5) -> LanguageModel | None:
-    """Count n-grams by language over ``labelled`` (columns ``text``, ``lang``) and turn them into log-probabilities.
+    """Count n-grams by language over ``labelled`` (columns ``text``, ``lang``) and turn them into
+    log-probabilities.
 
-    Counting runs where the rows are; each task sends at most one count per bucket and language, which are summed by key. None if there is nothing to learn from.
+    Counting runs where the rows are; each task sends at most one count per bucket and language, which are
+    summed by key. None if there is nothing to learn from.
     """
     rows = labelled.select("lang", "text").filter("lang is not null and text is not null")
 

@@ -102,7 +102,9 @@ PHRASES = (("mit", "mit license"), ("apache", "apache license"), ("gpl", "genera
 
 @dataclass(frozen=True)
 class Rule:
-    """A pattern with its label. Lower ``priority`` goes first; ``score`` is how sure a match is; ``kept`` rules are never suppressed. A match must contain ``must``."""
+    """A pattern with its label. Lower ``priority`` goes first; ``score`` is how sure a match is; ``kept``
+    rules are never suppressed. A match must contain ``must``.
+    """
 
     label: str
     keyword: str

@@ -65,10 +65,10 @@ def detect(words: list[bytes]) -> list[dict]:
 def scan(documents: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``key, n_words, licences`` of every whole text.
 
-    Words are runs of digits, ASCII letters and non-ASCII characters; ASCII capitals count as small
-    letters. ``licences`` lists the detections in order of place: ``label, first_word, last_word`` (words from 0), ``score``
-    from 0 to 1, and ``phrase``, true for the phrases of which every occurrence is reported. A NULL or empty text has no
-    words and no detections. Other columns of ``documents`` are not read.
+    Words are runs of digits, ASCII letters and non-ASCII characters; ASCII capitals count as small letters.
+    ``licences`` lists the detections in order of place: ``label, first_word, last_word`` (words from 0),
+    ``score`` from 0 to 1, and ``phrase``, true for the phrases of which every occurrence is reported. A NULL
+    or empty text has no words and no detections. Other columns of ``documents`` are not read.
     """
 
     def score(column: pa.Array) -> dict[str, object]:

@@ -51,7 +51,8 @@ def fingerprints(texts: list[bytes], words: int = 3) -> np.ndarray:
 def block_keys(fingerprint: str, radius: int) -> Column:
     """For each pair of bit blocks a code of both blocks' bits.
 
-    There are two blocks more than ``radius``, so fingerprints at most ``radius`` bits apart agree in two blocks at least and share a key.
+    There are two blocks more than ``radius``, so fingerprints at most ``radius`` bits apart agree in two
+    blocks at least and share a key.
     """
     edges = [64 * i // (radius + 2) for i in range(radius + 3)]
     blocks = [F.shiftrightunsigned(fingerprint, a).bitwiseAND(F.lit((1 << (b - a)) - 1)) for a, b in zip(edges, edges[1:])]
@@ -62,9 +63,10 @@ def block_keys(fingerprint: str, radius: int) -> Column:
 def link_fingerprints(known: DataFrame, radius: int, shard: int = 4096) -> DataFrame:
     """Links ``a, b`` between the ids of fingerprints at most ``radius`` bits apart.
 
-    ``known`` has distinct ``fingerprint`` values, each with an ``id``. Within a task, links that join ids already
-    joined are left out, so their number stays below that of the rows. Fingerprints that share a key are searched in BK-trees of about ``shard`` codes: a larger
-    group is split over several trees, which go to different tasks, and all its codes visit each of them.
+    ``known`` has distinct ``fingerprint`` values, each with an ``id``. Within a task, links that join ids
+    already joined are left out, so their number stays below that of the rows. Fingerprints that share a key
+    are searched in BK-trees of about ``shard`` codes: a larger group is split over several trees, which go to
+    different tasks, and all its codes visit each of them.
     """
     keys = known.select("id", "fingerprint", F.explode(block_keys("fingerprint", radius)).alias("key"))
     shared = keys.groupBy("key").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
@@ -102,10 +104,10 @@ def link_fingerprints(known: DataFrame, radius: int, shard: int = 4096) -> DataF
 def near_duplicates(documents: DataFrame, words: int = 3, radius: int = 3, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``key, fingerprint, component_id`` of every text.
 
-    ``fingerprint`` is the SimHash over shingles of ``words`` words, as 16 hexadecimal digits. Texts whose fingerprints
-    differ in at most ``radius`` bits are linked; ``component_id`` is the smallest key (an integer) reachable over links,
-    the text's own included. A NULL text counts as empty; texts without words all have fingerprint 0
-    and are linked like others. Other columns of ``documents`` are not read.
+    ``fingerprint`` is the SimHash over shingles of ``words`` words, as 16 hexadecimal digits. Texts whose
+    fingerprints differ in at most ``radius`` bits are linked; ``component_id`` is the smallest key (an
+    integer) reachable over links, the text's own included. A NULL text counts as empty; texts without words
+    all have fingerprint 0 and are linked like others. Other columns of ``documents`` are not read.
 
     Equal fingerprints are searched once, so groups of copies cost nothing beyond their first.
     """

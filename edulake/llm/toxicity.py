@@ -45,9 +45,9 @@ def _sentences(column: pa.Array):
 def fit(texts: pa.Array, labels: np.ndarray, steps: int = 300, rate: float = 0.1, least: int = 5, lean: float = 3.0, decay: float = 1e-5) -> dict[str, np.ndarray]:
     """Learn word weights so that the noisy-or of a document's sentence scores matches its label.
 
-    A document is toxic with probability ``1 - product(1 - p)`` over its sentences' probabilities
-    ``p``. Words and stems take part if at least ``least`` of the texts have them, and toxic texts ``lean`` times as often as others. Gradient descent with
-    per-weight step sizes (Adam) over the whole sample.
+    A document is toxic with probability ``1 - product(1 - p)`` over its sentences' probabilities ``p``. Words
+    and stems take part if at least ``least`` of the texts have them, and toxic texts ``lean`` times as often
+    as others. Gradient descent with per-weight step sizes (Adam) over the whole sample.
     """
     words, sentence, text, _, _ = _sentences(texts)
     pairs = np.unique((text[sentence].astype(np.int64) << BITS) | words)
