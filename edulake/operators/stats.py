@@ -420,12 +420,11 @@ def box_stats(df: DataFrame, cols: Sequence[str], k: float = 1.5) -> DataFrame:
 def grouped_box_stats(df: DataFrame, measures: Sequence[str], groupings: Sequence[str], k: float = 1.5) -> DataFrame:
     """Box-plot numbers of each measure within each group of each grouping column.
 
-    Output ``measure, group_column, group_value, q1, median, q3, lower, upper, lower_whisker,
-    upper_whisker, outliers``. Rows with a NULL group or value take no part. Each row is unpivoted
-    into ``(measure, grouping, group, value)``; pass one computes per-group quartiles, which are
-    joined back for pass two. These rows are stored once, so all passes and the size check of the
-    per-group table read them instead of recomputing the input; the per-group table is broadcast only below a bounded row
-    count, otherwise joined with a shuffle.
+    Output ``measure, group_column, group_value, q1, median, q3, lower, upper, lower_whisker, upper_whisker,
+    outliers``. Rows with a NULL group or value take no part. Each row is unpivoted into ``(measure, grouping,
+    group, value)``; pass one computes per-group quartiles, which are joined back for pass two. These rows are
+    stored once, so all passes and the size check of the per-group table read them instead of recomputing the
+    input; the per-group table is broadcast only below a bounded row count, otherwise joined with a shuffle.
     """
     items = []
     for g in groupings:
