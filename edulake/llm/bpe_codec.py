@@ -20,7 +20,7 @@ WINDOW = 32
 CUT_BITS = 10
 
 #: Bytes of chunks that a task remembers, before it starts afresh.
-REMEMBERED = 64 << 20
+REMEMBERED = 16 << 20
 
 GEAR = np.random.default_rng(11).integers(0, 1 << 32, 256, dtype=np.uint32)
 SPACE = np.zeros(256, bool)
