@@ -18,7 +18,8 @@ LICENSES = (
     ("gpl-2.0", "gnu", r"gnu general public license(?: version| v)? 2(?: 0)?"),
     ("gpl-3.0", "gnu", r"gnu general public license(?: version| v)? 3(?: 0)?"),
     ("gfdl", "documentation", r"(?:gnu )?free documentation license"),
-    ("bsd", "bsd", r"(?:the )?(?:berkeley software distribution|bsd)(?: style)?"),
+    ("bsd", "berkeley", r"(?:the )?berkeley software distribution(?: style)?"),
+    ("bsd", "bsd", r"(?:the )?bsd(?: style)?"),
     ("bsd-2-clause", "bsd", r"(?:simplified bsd|freebsd|bsd 2 clause|2 clause bsd|two clause bsd)"),
     ("bsd-3-clause", "bsd", r"(?:new bsd|revised bsd|modified bsd|bsd 3 clause|3 clause bsd|three clause bsd)"),
     ("bsd-4-clause", "bsd", r"(?:original bsd|bsd 4 clause|4 clause bsd|four clause bsd)"),
@@ -53,7 +54,8 @@ LICENSES = (
     ("odc-by-1.0", "commons", r"open data commons attribution license(?: 1 0)?"),
     ("pddl-1.0", "dedication", r"(?:open data commons )?public domain dedication and licen[cs]e"),
     ("ofl-1.1", "font", r"(?:sil )?open font license(?:(?: version| v)? 1 1)?"),
-    ("psf-2.0", "python", r"(?:psf|python software foundation)(?: license)?(?:(?: version| v)? 2(?: 0)?)?"),
+    ("psf-2.0", "psf", r"psf(?: license)?(?:(?: version| v)? 2(?: 0)?)?"),
+    ("psf-2.0", "python", r"python software foundation(?: license)?(?:(?: version| v)? 2(?: 0)?)?"),
     ("ruby", "ruby", r"(?:the )?ruby"),
     ("php-3.01", "php", r"php(?: license)?(?: version| v)? 3 01?"),
     ("postgresql", "postgresql", r"(?:the )?postgresql"),
@@ -100,6 +102,10 @@ SENTENCES = (
 PHRASES = (("mit", "mit license"), ("apache", "apache license"), ("gpl", "general public license"))
 
 
+#: What stands before "under" where a licence is granted by name.
+GRANTS = "licensed|released|distributed|available|published|provided"
+
+
 @dataclass(frozen=True)
 class Rule:
     """A pattern with its label. Lower ``priority`` goes first; ``score`` is how sure a match is; ``kept``
@@ -122,6 +128,6 @@ def signature_rules() -> tuple[Rule, ...]:
     for label, keyword, name in LICENSES:
         tag = label.replace("-", " ").replace(".", " ")
         rules.append(Rule(label, "spdx", rf"spdx license identifier {tag}(?: only| or later)?", 2, 0.95))
-        rules.append(Rule(label, keyword, rf"(?:licensed|released|distributed|available|published|provided) under (?:the )?(?:terms of )?(?:the )?(?:{name})(?: licen[cs]e)?", 3, 0.9))
+        rules.append(Rule(label, keyword, rf"(?:{GRANTS}) under (?:the )?(?:terms of )?(?:the )?(?:{name})(?: licen[cs]e)?", 3, 0.9))
         rules.append(Rule(label, keyword, rf"(?:{name})(?: licen[cs]e)?", 4, 0.6, must="" if label in ("cc0-1.0", "wtfpl") else "licen"))
     return tuple(sorted(rules, key=lambda r: r.priority))

@@ -10,12 +10,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from edulake.llm.license_rules import Rule, signature_rules
+from edulake.llm.license_rules import GRANTS, Rule, signature_rules
 from edulake.llm.textbytes import map_texts, text_bytes, word_spans
 from edulake.sources.tables import read_table, spread
 
-#: A text without any of these holds no licence: whatever a rule matches contains one of them.
-GATES = re.compile(rb"licen[cs]|copyright|domain|redistribut|warrant|permission|rights|proprietary|advertising|endorse|unauthorized|cc0|wtfpl")
+#: A text without any of these holds no licence: whatever a rule matches contains one of them. Grants by name
+#: need no other word than their verb and "under", with anything but letters and digits between.
+GATES = re.compile(rb"licen[cs]|copyright|domain|redistribut|warrant|permission|rights|proprietary|advertising|endorse|unauthorized|cc0|wtfpl|(?:" + GRANTS.encode() + rb")[\x00-\x2f\x3a-\x60\x7b-\x7f]+under")
 
 FOUND = pa.list_(pa.struct({"label": pa.string(), "first_word": pa.int64(), "last_word": pa.int64(), "score": pa.float64(), "phrase": pa.bool_()}))
 

@@ -65,6 +65,36 @@ def test_licence_rules_suppress_what_others_cover():
     assert [(d["label"], d["phrase"]) for d in found] == [("lgpl-2.1", False), ("gpl", True), ("zlib", False)]
 
 
+def written_out(pattern, rng):
+    """A text that the parsed ``pattern`` matches, with its choices drawn at random."""
+    out = ""
+    for kind, value in pattern:
+        name = str(kind)
+        if name == "LITERAL":
+            out += chr(value)
+        elif name == "BRANCH":
+            out += written_out(rng.choice(value[1]), rng)
+        elif name == "SUBPATTERN":
+            out += written_out(value[-1], rng)
+        elif name == "MAX_REPEAT":
+            out += "".join(written_out(value[2], rng) for _ in range(rng.randint(value[0], min(value[1], value[0] + 1))))
+        elif name == "IN":
+            out += "x" if str(value[0][0]) == "NEGATE" else chr(value[0][1])
+        else:
+            out += "x"
+    return out
+
+
+def test_every_licence_rule_is_found_in_a_text_of_its_own(spark):
+    rng = random.Random(1)
+    rows = [(rule, written_out(re._parser.parse(rule.pattern), rng)) for rule in signature_rules() for _ in range(12)]
+    rows = [(rule, text) for rule, text in rows if rule.must in text]
+    assert all(re.fullmatch(rule.pattern, text) and rule.keyword in text for rule, text in rows)
+    texts = [text.replace(" ", "\n * ") for _, text in rows] + ["Released under Creative Commons Attribution 4.0", "distributed under the BSD"]
+    found = license_scan.scan(spark.createDataFrame(list(enumerate(texts)), SCHEMA))
+    assert [texts[r.doc_id] for r in found.collect() if not r.licences] == []
+
+
 def test_fingerprints_and_groups_equal_brute_force(texts, components):
     rows, df = texts
     codes = {}
