@@ -85,8 +85,11 @@ def train(labelled: DataFrame, smoothing: float = 0.5) -> LanguageModel | None:
 
 
 def predict(documents: DataFrame, model: LanguageModel | None, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``key, lang_pred, score``: each text's most probable language and its probability, from 0 to 1.
+    """``key, lang_pred, score, fit, grams``: each text's most probable language and its probability, from 0 to 1.
 
+    ``score`` compares the known languages only and nears 1 with length. ``fit`` tells whether the text is in
+    the language at all: the mean over its ``grams`` n-grams of how much likelier the language makes them than
+    chance does, as a logarithm; it is below 0 for unknown languages and random letters.
     A text that is NULL or has no letter is ``und`` with score 0, as is every text if there is no
     model. Of equally probable languages the first by name wins. Whole texts count; other columns
     of ``documents`` are not read.
@@ -94,22 +97,25 @@ def predict(documents: DataFrame, model: LanguageModel | None, key: str = "doc_i
     texts = documents.select(F.col(key), F.when(F.col(text).rlike(r"\p{L}"), F.col(text)).alias(text))
     kind = dict(documents.dtypes)[key]
     if model is None:
-        return texts.select(key, F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"))
+        return texts.select(key, F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"), F.lit(0.0).alias("fit"), F.lit(0).cast("long").alias("grams"))
     sent = documents.sparkSession.sparkContext.broadcast(model)
 
     def score(column: pa.Array) -> dict[str, object]:
         m = sent.value
         total = np.tile(m.priors, (len(column), 1))
+        grams = np.zeros(len(column), np.int64)
         for buckets, begin, end in _grams(column):
+            grams += np.maximum(end - begin, 0)
             for j in range(len(m.languages)):
                 total[:, j] += per_row(m.weights[j][buckets], begin, end)
         best = total.argmax(axis=1)
         shares = 1 / np.exp(np.maximum(total - total[np.arange(len(total)), best][:, None], -700)).sum(axis=1)
+        fit = (total.max(axis=1) - m.priors[best]) / np.maximum(grams, 1) + BITS * np.log(2)
         unknown = column.is_null().to_numpy(zero_copy_only=False)
         names = np.where(unknown, UNKNOWN, np.array(m.languages, object)[best])
-        return {"lang_pred": pa.array(names, pa.string()), "score": np.where(unknown, 0.0, shares)}
+        return {"lang_pred": pa.array(names, pa.string()), "score": np.where(unknown, 0.0, shares), "fit": np.where(grams == 0, 0.0, fit), "grams": grams}
 
-    return map_texts(texts, score, f"`{key}` {kind}, lang_pred string, score double")
+    return map_texts(texts, score, f"`{key}` {kind}, lang_pred string, score double, fit double, grams long")
 
 
 def document_languages(spark: SparkSession, source_dir: str, sample: int = 4000) -> DataFrame:
