@@ -6,6 +6,8 @@ from dataclasses import dataclass, fields
 
 import numpy as np
 
+from edulake.llm.textbytes import ranges
+
 #: Postings in a block.
 BLOCK = 64
 
@@ -13,12 +15,6 @@ BLOCK = 64
 MOST_DOCS = 1 << 16
 
 
-def ranges(begin: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """All numbers of the ranges that start at ``begin``, one range after the other, and the place of each in its range."""
-    within = np.arange(size.sum()) - np.repeat(np.cumsum(size) - size, size)
-    return np.repeat(begin, size) + within, within
-
-
 @dataclass
 class Shard:
     """``ids`` and ``lengths`` (in terms) of the documents; sorted hashes of the ``terms``; ``first``: where the

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -14,11 +14,11 @@ from pyspark.sql import types as T
 from sentencepiece import SentencePieceProcessor
 
 from edulake.llm.piece_model import BYTE, NORMAL, SPACE, PieceModel, candidates, parse, read_model
-from edulake.llm.textbytes import map_texts, text_bytes
+from edulake.llm.textbytes import map_texts, ranges, text_bytes
 from edulake.sources.tables import read_table, spread
 
 #: Characters of words whose ids a task remembers, before it starts afresh.
-REMEMBERED = 2_000_000
+REMEMBERED = 4_000_000
 
 #: Bytes of a normalised text that stand for a space.
 SPACE_BYTES = len(SPACE.encode())
@@ -58,8 +58,7 @@ class PieceCodec:
         whole = any(re.search(f"[^{SPACE}]{SPACE}", p) for p in model.pieces)
         #: Parts that no piece crosses: a word with the spaces before it.
         self.words = re.compile("(?s).+" if whole else f"{SPACE}*[^{SPACE}]+|{SPACE}+")
-        self.known: dict[str, list[int]] = {}
-        self.held = 0
+        self.forget()
         tokens = [bytes([int(p[3:5], 16)]) if k == BYTE else p.encode() if k == NORMAL else b"" for p, k in zip(model.pieces, model.kinds)]
         #: Normalised bytes of each piece.
         self.size = np.array([len(t) for t in tokens], np.int64)
@@ -69,6 +68,26 @@ class PieceCodec:
         self.surface = np.frombuffer(b"".join(surface), np.uint8)
         self.spaced = np.array([k == NORMAL and p.startswith(SPACE) for p, k in zip(model.pieces, model.kinds)])
 
+    def forget(self) -> None:
+        """Start without known words: the number of each, and where its ids end among those of all."""
+        self.known: dict[str, int] = {}
+        self.ids, self.bounds, self.held = np.zeros(0, np.int32), np.zeros(1, np.int64), 0
+
+    def places(self, words: list[str]) -> np.ndarray:
+        """The number of every word; new ones are encoded, all at once."""
+        if self.held > REMEMBERED:
+            self.forget()
+        places = np.fromiter(map(self.known.get, words, repeat(-1)), np.int64, len(words))
+        lacking = np.flatnonzero(places < 0).tolist()
+        new = list(dict.fromkeys([words[i] for i in lacking]))
+        ids = self.processor.encode(new, num_threads=1)
+        self.known.update(zip(new, range(len(self.known), len(self.known) + len(new))))
+        self.ids = np.append(self.ids, np.fromiter(chain.from_iterable(ids), np.int32))
+        self.bounds = np.append(self.bounds, self.bounds[-1] + np.cumsum([*map(len, ids)], dtype=np.int64))
+        self.held += sum(map(len, new))
+        places[lacking] = [self.known[words[i]] for i in lacking]
+        return places
+
     def rewritten(self, text: str) -> tuple[str, list[tuple[int, int, int]]]:
         """A normalised text, and the edits made: characters from, to, and the bytes they became.
 
@@ -130,14 +149,10 @@ class PieceCodec:
         """
         texts, alignment = self.normalised(column)
         words = [self.words.findall(t) for t in texts]
-        if self.held > REMEMBERED:
-            self.known, self.held = {}, 0
-        new = list(set(chain.from_iterable(words)) - self.known.keys())
-        self.known.update(zip(new, self.processor.encode(new, num_threads=1)))
-        self.held += sum(map(len, new))
-        pieces = [list(chain.from_iterable([self.known[w] for w in part])) for part in words]
-        offsets = np.cumsum([0, *map(len, pieces)])
-        ids = np.fromiter(chain.from_iterable(pieces), np.int32, offsets[-1])
+        places = self.places(list(chain.from_iterable(words)))
+        size = np.diff(self.bounds)[places]
+        ids = self.ids[ranges(self.bounds[places], size)[0]]
+        offsets = np.append(0, np.cumsum(size))[np.cumsum([0, *map(len, words)])]
         ends = np.cumsum(self.size[ids])
         starts = text_bytes(column)[1]
         start, length = (np.repeat(x, np.diff(offsets)) for x in (starts[:-1], np.diff(starts)))
