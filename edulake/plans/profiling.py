@@ -315,12 +315,8 @@ def write_profile(spark: SparkSession, current: DataFrame, out_dir: str) -> Data
     from edulake.sources.lake import parquet_overwrite, parquet_scan
 
     base = out_dir.rstrip("/")
-    parquet_overwrite(current, f"{base}/current_rows")
-    stored = parquet_scan(spark, f"{base}/current_rows")
-    paths = {}
-    for name, table in profile_tables(stored).items():
-        paths[name] = f"{base}/{name}"
-        parquet_overwrite(table, paths[name])
+    stored = parquet_scan(spark, parquet_overwrite(current, f"{base}/current_rows"))
+    paths = {name: parquet_overwrite(table, f"{base}/{name}") for name, table in profile_tables(stored).items()}
     parts = [
         parquet_scan(spark, p).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(n).alias("table_name"), F.lit(p).alias("path"), "rows")
         for n, p in paths.items()

@@ -9,7 +9,8 @@ from edulake import schemas as S
 from edulake.plans import flow as FL
 from edulake.plans import geography as G
 from edulake.plans import refresh as R
-from edulake.sources.lake import external_table, load_report, parquet_overwrite, table_location
+from edulake.sources.lake import external_table, load_report, parquet_overwrite, parquet_scan, table_location
+from edulake.sources.releases import Draft, current, releases
 from helpers import canon, rows
 
 
@@ -66,7 +67,7 @@ def test_overwrite_refuses_non_table_folder(spark, scratch):
     assert os.path.exists(f"{scratch}/notes/readme.txt")
     parquet_overwrite(spark.range(3), f"{scratch}/table")
     parquet_overwrite(spark.range(5), f"{scratch}/table")
-    assert spark.read.parquet(f"{scratch}/table").count() == 5
+    assert parquet_scan(spark, f"{scratch}/table").count() == 5
 
 
 def test_refresh_counts_match_reference_sql(spark, small, scratch):
@@ -83,7 +84,26 @@ def test_failed_load_leaves_the_old_table(spark, scratch):
     parquet_overwrite(spark.range(7), path)
     with pytest.raises(Exception, match="broken source"):
         parquet_overwrite(spark.range(3).select(F.when(F.col("id") == 2, F.raise_error(F.lit("broken source"))).otherwise(F.col("id")).alias("id")), path)
-    assert spark.read.parquet(path).count() == 7
+    assert parquet_scan(spark, path).count() == 7
+    assert sum(name.startswith("version-") for name in os.listdir(path)) == 1
+
+
+def test_every_moment_has_a_whole_table(spark, scratch, monkeypatch):
+    """A write that stops just before the switch leaves the old table, one that stops after it the new one."""
+    path = f"{scratch}/switched"
+    spark.range(4).write.parquet(path)  # by another tool
+    assert parquet_scan(spark, path).count() == 4
+    reader = parquet_scan(spark, path)
+    with monkeypatch.context() as m:
+        m.setattr(Draft, "publish", lambda self: (_ for _ in ()).throw(RuntimeError("stopped")))
+        with pytest.raises(RuntimeError, match="stopped"):
+            parquet_overwrite(spark.range(9), path)
+    assert parquet_scan(spark, path).count() == reader.count() == 4
+    parquet_overwrite(spark.range(9), path)
+    before = parquet_scan(spark, path)
+    parquet_overwrite(spark.range(2), path)
+    assert (parquet_scan(spark, path).count(), before.count()) == (2, 9)
+    assert [spark.read.parquet(r.tables["table"]).count() for r in releases(spark, path)] == [9, 2]
 
 
 def test_failed_step_stops_the_refresh(spark, small, scratch):
@@ -93,7 +113,20 @@ def test_failed_step_stops_the_refresh(spark, small, scratch):
         (rows.filter("feed <> 'estados'") if table == "geo_responses" else rows).write.parquet(f"{scratch}/in/{table}.parquet")
     with pytest.raises(Exception, match="no valid state response"):
         R.run_refresh(spark, f"{scratch}/in", f"{scratch}/lake")
-    assert not os.path.exists(f"{scratch}/lake")
+    assert current(spark, f"{scratch}/lake") is None
+    assert not [f for _, _, files in os.walk(f"{scratch}/lake") for f in files]
+
+
+def test_failed_refresh_keeps_the_release_before(spark, small, scratch):
+    """All tables change together: when gold fails, readers still see every layer of the last release."""
+    responses, rows = G.responses(spark, small), FL.sheet_rows(spark, small)
+    first = R.refresh(spark, lambda: responses, lambda: rows, f"{scratch}/lake", "first")
+    counts = R.table_counts(spark, first.tables).collect()
+    with pytest.raises(Exception, match="no rows today"):
+        failing = rows.withColumn("CO_CURSO", F.when(F.col("linha") > 10, F.raise_error(F.lit("no rows today"))).otherwise(F.col("CO_CURSO")))
+        R.refresh(spark, lambda: responses, lambda: failing, f"{scratch}/lake", "second")
+    assert [r.label for r in releases(spark, f"{scratch}/lake")] == ["first"]
+    assert R.table_counts(spark, current(spark, f"{scratch}/lake").tables).collect() == counts
 
 
 def test_second_registration_changes_nothing(spark, scratch):
