@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-#: Reader options that accept texts of any length within a body.
-WHOLE = {"maxStringLen": str(2**31 - 1)}
+#: Reader options: texts of any length within a body, and only what the JSON standard allows.
+WHOLE = {"maxStringLen": str(2**31 - 1), "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def rejection_reason(status_col: str = "status_code", body_col: str = "body") -> Column:
@@ -25,9 +25,10 @@ def rejection_reason(status_col: str = "status_code", body_col: str = "body") ->
     ``not_array``: the body parses but is not an array of objects (an empty array is valid).
     """
     body = F.col(body_col)
-    # wrapped into an array, a body is complete JSON if exactly one element comes back
-    parsed = F.from_json(F.concat(F.lit("["), body, F.lit("]")), "array<string>", WHOLE)
-    complete = F.coalesce(F.size(parsed) == 1, F.lit(False)) & (F.trim(body) != "")
+    # an array of the body and its hash has exactly these two elements only if the body is one complete value
+    mark = F.xxhash64(body).cast("string")
+    parsed = F.from_json(F.concat(F.lit("["), body, F.lit(',"'), mark, F.lit('"]')), "array<string>", WHOLE)
+    complete = (F.size(parsed) == 2) & (F.get(parsed, F.lit(1)) == mark)
     # elements other than objects, null included, read as NULL or fail the whole array
     elements = F.from_json(body, "array<struct<id:string>>", WHOLE)
     is_array_of_objects = body.rlike(r"^\s*\[") & F.coalesce(F.forall(elements, lambda x: x.isNotNull()), F.lit(False))

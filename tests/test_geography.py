@@ -5,6 +5,7 @@ import json
 import pytest
 
 from edulake.plans import geography as G
+from edulake.sources.geo_feed import with_validity
 from helpers import rows
 
 
@@ -46,6 +47,21 @@ def test_quarantine_reasons(spark, data_root, which):
     assert got == want
 
 
+# made-up bodies: what is JSON, and what only resembles it
+BODIES = {
+    None: ["[]", " [ ] ", '[{"id":1}]', '[{"id":1},{}]', '[{"id":"a,b]"}]', '[{"id":1e5,"x":[1,[2]]}]', '[{"nome":"' + "é" * 50_000 + '"}]'],
+    "not_array": ["{}", "1", "null", '"text"', "[1]", "[null]", "[[]]", '[{"id":1},2]'],
+    "unparsable": ["", "  ", None, "[{'id':1}]", '[{"id":NaN}]', "[]],[[", "[],0],[[]", "[],[]", "[{}", "[{}]]", '[{"id":1}] x', "[{id:1}]", '[{"id":01}]', "[{},]", "<html>", '[{"id":1}'],
+}
+
+
+def test_only_json_is_accepted(spark):
+    want = {(i, reason) for reason, bodies in BODIES.items() for i, _ in enumerate(bodies)}
+    rows_ = [(i, reason, 200, body) for reason, bodies in BODIES.items() for i, body in enumerate(bodies)]
+    got = with_validity(spark.createDataFrame(rows_, "i int, want string, status_code int, body string")).collect()
+    assert {(r.i, r.reason) for r in got} == want and all(r.reason == r.want for r in got), [(r.body, r.reason) for r in got if r.reason != r.want]
+
+
 @pytest.mark.parametrize("which", ["sf0.001", "odd"])
 def test_states_bronze_and_silver(spark, data_root, which):
     data = f"{data_root}/{which}"
