@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from edulake.sources.tables import stored
+from edulake.sources.tables import drop_stored, stored
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
@@ -38,7 +38,8 @@ def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
     digest = F.count(F.lit(1)), F.bit_xor(F.xxhash64("a", "b"))
     before, after = None, now.agg(*digest).first()
     while before != after:
-        now = stored(_small_star(_large_star(now)), "components")
+        last, now = now, stored(_small_star(_large_star(now)), "components")
+        drop_stored(last)
         before, after = after, now.agg(*digest).first()
     return now.select(F.col("a").alias("node"), F.col("b").alias("component")).union(now.select("b", "b").distinct())
 

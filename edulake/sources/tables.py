@@ -62,6 +62,10 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         spark.sparkContext.setCheckpointDir(shared_dir(spark))
 
 
+#: Folders that this process has stored steps in.
+_stored: set[str] = set()
+
+
 def stored(df: DataFrame, purpose: str) -> DataFrame:
     """``df`` written once as a table in the shared folder and read back.
 
@@ -69,5 +73,19 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     however often they are used, and a lost executor does not bring them back into question.
     """
     path = run_dir(df.sparkSession, purpose)
+    _stored.add(path.rpartition("/")[2])
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def drop_stored(*steps: DataFrame) -> None:
+    """Remove the files of ``steps``, as ``stored`` returned them, once nothing will read them any more.
+
+    Only folders that ``stored`` made in this process are removed.
+    """
+    for step in steps:
+        for folder in {file.rpartition("/")[0] for file in step.inputFiles()}:
+            if folder.rpartition("/")[2] in _stored:
+                sc = step.sparkSession.sparkContext
+                path = sc._jvm.org.apache.hadoop.fs.Path(folder)
+                path.getFileSystem(sc._jsc.hadoopConfiguration()).delete(path, True)
