@@ -8,46 +8,40 @@ from pyspark.sql import types as T
 
 from edulake.sources.geo_feed import with_validity
 from edulake.sources.tables import run_dir
-from edulake.streaming.common import read_batches, run_until_caught_up, table_glob, table_stream
+from edulake.streaming.common import merge_writer, read_merged, run_until_caught_up, table_glob, table_stream
 
 _QUARANTINE_SCHEMA = "response_id bigint, feed string, url string, status_code int, reason string"
 _COUNTS_SCHEMA = "feed string, accepted bigint, rejected bigint, records bigint"
 
 
 def start_validation(spark: SparkSession, responses: DataFrame, out_dir: str, checkpoint: str, trigger: dict | None = None):
-    """Start validating the response stream: rejected responses go to ``<out_dir>/quarantine`` and
-    per-feed partial counts of each micro-batch to ``<out_dir>/counts``, both as batch-id folders
-    written with overwrite (a replayed batch replaces its own output). No state store is needed:
-    the final counts are sums of the partial counts."""
-    checked = with_validity(responses)
+    """Start validating the response stream: rejected responses are merged into ``<out_dir>/quarantine``, one row
+    each, and the counts per feed into ``<out_dir>/counts``. No state store is needed, as each table notes the
+    last batch that it holds."""
+    counted = ["accepted", "rejected", "records"]
+    quarantine = merge_writer(f"{out_dir}/quarantine", checkpoint, ["response_id"], lambda rows: rows.dropDuplicates(["response_id"]))
+    counts = merge_writer(f"{out_dir}/counts", checkpoint, ["feed"], lambda rows: rows.groupBy("feed").agg(*[F.sum(c).alias(c) for c in counted]), buckets=1)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        batch.filter(~F.col("valid")).select("response_id", "feed", "url", "status_code", "reason").write.mode("overwrite").parquet(
-            f"{out_dir}/quarantine/batch_id={batch_id}"
-        )
-        batch.groupBy("feed").agg(
-            F.count_if(F.col("valid")).alias("accepted"),
-            F.count_if(~F.col("valid")).alias("rejected"),
-            F.coalesce(F.sum(F.when(F.col("valid"), F.json_array_length("body"))), F.lit(0)).cast("bigint").alias("records"),
-        ).write.mode("overwrite").parquet(f"{out_dir}/counts/batch_id={batch_id}")
+        quarantine(batch.filter(~F.col("valid")).select("response_id", "feed", "url", "status_code", "reason"), batch_id)
+        valid = F.col("valid")
+        records = F.coalesce(F.sum(F.when(valid, F.json_array_length("body"))), F.lit(0)).cast("bigint")
+        counts(batch.groupBy("feed").agg(F.count_if(valid).alias("accepted"), F.count_if(~valid).alias("rejected"), records.alias("records")), batch_id)
         batch.unpersist()
 
-    writer = checked.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    writer = with_validity(responses).writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
 def validation_counts(spark: SparkSession, out_dir: str) -> DataFrame:
-    parts = read_batches(spark, f"{out_dir}/counts", T._parse_datatype_string(_COUNTS_SCHEMA))
-    return parts.groupBy("feed").agg(
-        F.sum("accepted").cast("bigint").alias("accepted"),
-        F.sum("rejected").cast("bigint").alias("rejected"),
-        F.sum("records").cast("bigint").alias("records"),
-    )
+    """Accepted and rejected responses per feed, and the records of the accepted ones."""
+    return read_merged(spark, f"{out_dir}/counts", T._parse_datatype_string(_COUNTS_SCHEMA))
 
 
 def quarantined(spark: SparkSession, out_dir: str) -> DataFrame:
-    return read_batches(spark, f"{out_dir}/quarantine", T._parse_datatype_string(_QUARANTINE_SCHEMA)).drop("batch_id")
+    """The rejected responses with the reason."""
+    return read_merged(spark, f"{out_dir}/quarantine", T._parse_datatype_string(_QUARANTINE_SCHEMA))
 
 
 def geo_stream_validation(spark: SparkSession, source_dir: str) -> DataFrame:

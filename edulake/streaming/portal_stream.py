@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from edulake.plans.portal import first_links
 from edulake.sources.tables import run_dir
-from edulake.streaming.common import batch_writer, read_batches, run_until_caught_up, table_glob, table_stream, use_rocksdb_state
+from edulake.streaming.common import largest, merge_writer, read_merged, run_until_caught_up, table_glob, table_stream, use_rocksdb_state
 
 _LATEST_SCHEMA = "url string, best struct<fetched_at:timestamp_ntz,page_id:bigint,href:string>"
 
@@ -19,13 +19,13 @@ def start_link_tracking(spark: SparkSession, pages: DataFrame, table_dir: str, c
     use_rocksdb_state(spark)
     links = first_links(pages).select("url", F.struct("fetched_at", "page_id", "href").alias("best"))
     state = links.groupBy("url").agg(F.max("best").alias("best"))
-    writer = state.writeStream.outputMode("update").foreachBatch(batch_writer(table_dir)).option("checkpointLocation", checkpoint)
+    writer = state.writeStream.outputMode("update").foreachBatch(merge_writer(table_dir, checkpoint, ["url"], largest("url", "best"))).option("checkpointLocation", checkpoint)
     return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
 def tracked_links(spark: SparkSession, table_dir: str) -> DataFrame:
-    changes = read_batches(spark, table_dir, T._parse_datatype_string(_LATEST_SCHEMA))
-    best = changes.groupBy("url").agg(F.max("best").alias("best"))
+    """Per URL the link of its latest fetch that offered one."""
+    best = read_merged(spark, table_dir, T._parse_datatype_string(_LATEST_SCHEMA))
     return best.select("url", "best.page_id", "best.fetched_at", "best.href")
 
 
