@@ -1,7 +1,8 @@
 """Benchmark decontamination, in DataFrame operations only: short test items inside long documents.
 
-Items and documents are compared by shingles of five words. An item counts as contained in a
-document if the document has at least a given share of the item's distinct shingles.
+Items and documents are compared by shingles of five words; a shorter item is one shingle of all its words.
+An item counts as contained in a document if the document has at least a given share of the item's
+distinct shingles.
 """
 
 from __future__ import annotations
@@ -20,22 +21,26 @@ def words_of(text: str) -> Column:
     return F.filter(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+"), lambda w: w != "")
 
 
-def shingle_hashes(words: str) -> Column:
-    """A hash of the five words from each word on. Those near the end are of fewer words and match nothing."""
-    return F.transform(words, lambda w, i: F.xxhash64(w, *(F.get(words, i + k) for k in range(1, SHINGLE))))
+def windows(words: str, sizes: list[int]) -> Column:
+    """``at, hash`` of the words from each word on, as many as each of ``sizes`` says; near the end there may be fewer."""
+
+    def of(size: int) -> Column:
+        return F.transform(words, lambda w, i: F.struct(i.alias("at"), F.xxhash64(w, *(F.get(words, i + k) for k in range(1, size))).alias("hash")))
+
+    return F.concat(*[of(size) for size in sizes])
 
 
 def item_shingles(items: DataFrame, key: str, text: str) -> DataFrame:
-    """``item, shingle, hash, n``: the distinct shingles of each distinct item text and their number.
+    """``item, shingle, size, hash, n``: the distinct shingles of each distinct item text, of ``size`` words each, and
+    their number.
 
-    ``item`` is a hash of the words, so texts listed twice are searched once. Items of fewer than five words
-    have no shingle.
+    ``item`` is a hash of the words, so texts listed twice are searched once. Items without words have no shingle.
     """
-    words = items.select(words_of(text).alias("words")).filter(F.size("words") >= SHINGLE)
-    runs = F.transform(F.sequence(F.lit(1), F.size("words") - SHINGLE + 1), lambda i: F.slice("words", i, SHINGLE))
-    runs = words.select(F.xxhash64("words").alias("item"), F.array_distinct(runs).alias("runs")).distinct()
-    each = runs.select("item", F.size("runs").alias("n"), F.explode("runs").alias("run"))
-    return each.select("item", F.array_join("run", " ").alias("shingle"), F.xxhash64(*(F.get("run", F.lit(k)) for k in range(SHINGLE))).alias("hash"), "n")
+    words = items.select(words_of(text).alias("words")).filter(F.size("words") > 0).withColumn("size", F.least(F.size("words"), F.lit(SHINGLE)))
+    runs = F.transform(F.sequence(F.lit(1), F.size("words") - F.col("size") + 1), lambda i: F.slice("words", i, F.col("size")))
+    runs = words.select(F.xxhash64("words").alias("item"), "size", F.array_distinct(runs).alias("runs")).distinct()
+    each = runs.select("item", "size", F.size("runs").alias("n"), F.explode("runs").alias("run"))
+    return each.select("item", F.array_join("run", " ").alias("shingle"), "size", F.xxhash64(*(F.get("run", F.lit(k)) for k in range(SHINGLE))).alias("hash"), "n")
 
 
 def item_sketches(shingles: DataFrame, least: float) -> DataFrame:
@@ -57,18 +62,18 @@ def contained_items(documents: DataFrame, items: DataFrame, least: float = 0.8,
     ``least`` to 1.
 
     Documents that share a shingle with an item's sketch are candidates; for these the exact share of the
-    item's shingles is counted, word by word. Texts that are NULL or shorter than five words contain nothing
-    and are contained nowhere. Other columns are not read; items listed twice, or with equal words, are each
+    item's shingles is counted, word by word. Texts without words contain nothing and are contained nowhere. Other columns are not read; items listed twice, or with equal words, are each
     reported.
     """
     shingles = stored(item_shingles(items, item_key, item_text), "item-shingles")
     sketches = stored(item_sketches(shingles, least).select("hash").distinct(), "item-sketches")
+    sizes = sorted(r[0] for r in shingles.select("size").distinct().collect()) or [SHINGLE]
     texts = documents.select(F.col(key).alias("doc"), F.col(text).alias("content"))
-    seen = texts.select("doc", words_of("content").alias("words")).select("doc", F.explode(shingle_hashes("words")).alias("hash"))
+    seen = texts.select("doc", words_of("content").alias("words")).select("doc", F.explode(windows("words", sizes)["hash"]).alias("hash"))
     candidates = stored(seen.join(sendable(sketches), "hash").select("doc").distinct(), "leak-candidates")
     words = texts.join(sendable(candidates), "doc", "left_semi").select("doc", words_of("content").alias("words"))
-    found = words.select("doc", "words", F.posexplode(shingle_hashes("words")).alias("at", "hash")).join(sendable(shingles), "hash")
-    same = F.array_join(F.slice("words", F.col("at") + 1, SHINGLE), " ") == F.col("shingle")
+    found = words.select("doc", "words", F.inline(windows("words", sizes))).join(sendable(shingles), "hash")
+    same = F.array_join(F.slice("words", F.col("at") + 1, F.col("size")), " ") == F.col("shingle")
     shares = found.filter(same).groupBy("doc", "item", "n").agg(F.count_distinct("shingle").alias("common")).filter(F.col("common") >= least * F.col("n") - 1e-9)
     named = items.select(F.col(item_key).alias("name"), F.xxhash64(words_of(item_text)).alias("item")).distinct()
     return shares.join(named, "item").select(F.col("doc").alias(key), F.col("name").alias(item_key), (F.col("common") / F.col("n")).alias("containment"))

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 
 #: Label, the word that must occur for its rules to be tried, and how the licence is named.
 LICENSES = (
-    ("mit", "mit", r"(?:the )?mit(?: x11| expat)?"),
+    ("mit", "mit", r"(?:the )?mit(?: x11| expat)?(?! press)"),
     ("mit-0", "attribution", r"mit no attribution"),
     ("apache-1.1", "apache", r"apache(?: software)?(?: license)?(?: version| v)? 1 1"),
     ("apache-2.0", "apache", r"apache(?: software)?(?: license)?(?: version| v)? 2(?: 0)?"),
@@ -17,6 +17,13 @@ LICENSES = (
     ("agpl-3.0", "affero", r"(?:gnu )?affero general public license(?:(?: version| v)? 3(?: 0)?)?"),
     ("gpl-2.0", "gnu", r"gnu general public license(?: version| v)? 2(?: 0)?"),
     ("gpl-3.0", "gnu", r"gnu general public license(?: version| v)? 3(?: 0)?"),
+    ("lgpl-2.1", "lgpl", r"(?:the )?(?:gnu )?lgpl ?(?:version |v ?)?2 1"),
+    ("lgpl-3.0", "lgpl", r"(?:the )?(?:gnu )?lgpl ?(?:version |v ?)?3(?: 0)?"),
+    ("lgpl", "lgpl", r"(?:the )?(?:gnu )?lgpl"),
+    ("agpl-3.0", "agpl", r"(?:the )?(?:gnu )?agpl(?: ?(?:version |v ?)?3(?: 0)?)?"),
+    ("gpl-2.0", "gpl", r"(?:the )?(?:gnu )?gpl ?(?:version |v ?)?2(?: 0)?"),
+    ("gpl-3.0", "gpl", r"(?:the )?(?:gnu )?gpl ?(?:version |v ?)?3(?: 0)?"),
+    ("gpl", "gpl", r"(?:the )?(?:gnu )?gpl"),
     ("gfdl", "documentation", r"(?:gnu )?free documentation license"),
     ("bsd", "berkeley", r"(?:the )?berkeley software distribution(?: style)?"),
     ("bsd", "bsd", r"(?:the )?bsd(?: style)?"),
@@ -42,6 +49,14 @@ LICENSES = (
     ("unlicense", "unlicense", r"(?:the )?unlicense"),
     ("wtfpl", "wtfpl", r"(?:the )?wtfpl"),
     ("cc0-1.0", "cc0", r"(?:creative commons )?cc0(?: 1 0)?(?: universal)?"),
+    ("cc-by-3.0", "cc", r"cc by 3 0"),
+    ("cc-by-4.0", "cc", r"cc by 4 0"),
+    ("cc-by-sa-3.0", "cc", r"cc by sa 3 0"),
+    ("cc-by-sa-4.0", "cc", r"cc by sa 4 0"),
+    ("cc-by-nc-4.0", "cc", r"cc by nc 4 0"),
+    ("cc-by-nd-4.0", "cc", r"cc by nd 4 0"),
+    ("cc-by-nc-sa-4.0", "cc", r"cc by nc sa 4 0"),
+    ("cc-by-nc-nd-4.0", "cc", r"cc by nc nd 4 0"),
     ("cc-by-3.0", "commons", r"creative commons attribution(?: license)? 3 0"),
     ("cc-by-4.0", "commons", r"creative commons attribution(?: license)? 4 0"),
     ("cc-by-sa-3.0", "sharealike", r"creative commons attribution sharealike(?: license)? 3 0"),
@@ -91,7 +106,7 @@ SENTENCES = (
     ("ofl-1.1", "font", r"this font software is licensed under the sil open font license"),
     ("cc0-1.0", "waived", r"has waived all copyright and related or neighboring rights"),
     ("public-domain", "domain", r"(?:released|placed|dedicated)(?: in| into| to)? the public domain"),
-    ("proprietary", "reserved", r"all rights reserved"),
+    ("proprietary", "reserved", r"all rights reserved(?: [^ ]+){0,12}? (?:confidential|proprietary|trade secrets?|unauthorized|no part of|may not be (?:copied|reproduced|distributed))"),
     ("proprietary", "confidential", r"(?:confidential and proprietary|proprietary and confidential)"),
     ("proprietary", "unauthorized", r"unauthorized copying of this (?:file|software|document) via any medium is strictly prohibited"),
     ("no-warranty", "warranties", r"without warranties or conditions of any kind"),

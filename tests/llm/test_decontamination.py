@@ -7,14 +7,16 @@ from edulake.llm.decontamination import contained_items, document_leaks
 SCHEMA = "doc_id long, text string"
 
 
-def shingles(text):
+def shingles(text, size=5):
     words = re.findall(r"[^\W_]+", (text or "").lower())
-    return {tuple(words[i : i + 5]) for i in range(len(words) - 4)}
+    return {tuple(words[i : i + size]) for i in range(len(words) - size + 1)}
 
 
 def expected(documents, items, least=0.8):
-    sets = [(i, shingles(t)) for i, t in items]
-    return sorted({(d, i, round(len(s & own) / len(s), 9)) for d, t in documents for own in [shingles(t)] for i, s in sets if s and len(s & own) >= least * len(s)}, key=repr)
+    sizes = [(i, t, min(5, len(re.findall(r"[^\W_]+", t or "")))) for i, t in items]
+    sets = [(i, n, shingles(t, n)) for i, t, n in sizes if n]
+    docs = [(d, {n: shingles(t, n) for n in {n for _, n, _ in sets}}) for d, t in documents]
+    return sorted({(d, i, round(len(s & own[n]) / len(s), 9)) for d, own in docs for i, n, s in sets if len(s & own[n]) >= least * len(s)}, key=repr)
 
 
 def got(df):
@@ -22,14 +24,14 @@ def got(df):
 
 
 def test_agrees_with_comparing_all_pairs(spark, prose):
-    items = [(i, prose(i, 5 + 3 * i)) for i in range(16)] + [(3, "too short here"), (4, None), (20, prose(9, 32)), (None, prose(31, 30))]
+    items = [(i, prose(i, 5 + 3 * i)) for i in range(16)] + [(3, "just three words"), (4, None), (5, "Unmistakable!"), (6, "..."), (7, "one two"), (20, prose(9, 32)), (None, prose(31, 30))]
     rows = [(100 + k, f"{prose(500 + k, 300)}\n{t}! {prose(700 + k, 200)}") for k, (_, t) in enumerate(items)]
     for i, t in items[4:16]:
         words = t.split()
         rows.append((200 + i, " ".join([prose(900 + i, 50), *words[: len(words) - i // 4], "end"])))
         rows.append((300 + i, ", ".join(w.upper() for w in words[:-2])))
         rows.append((400 + i, " ".join(words[: len(words) // 2])))
-    rows += [(1, None), (2, ""), (3, "one two"), (4, items[7][1] + " " + items[7][1])]
+    rows += [(1, None), (2, ""), (3, "one two"), (8, "two one just three other words"), (9, "so unmistakable"), (10, "ends with just three"), (4, items[7][1] + " " + items[7][1])]
     df = spark.createDataFrame(rows, SCHEMA).selectExpr("*", "1 as item", "'x' as hash", "2 as n")
     found = got(contained_items(df, spark.createDataFrame(items, "item_id long, text string")))
     assert found == expected(rows, items)

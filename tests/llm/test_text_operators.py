@@ -1,8 +1,10 @@
 from __future__ import annotations
 
+import hashlib
 import os
 import random
 import re
+import zlib
 
 import numpy as np
 import pytest
@@ -65,6 +67,19 @@ def test_licence_rules_suppress_what_others_cover():
     assert [(d["label"], d["phrase"]) for d in found] == [("lgpl-2.1", False), ("gpl", True), ("zlib", False)]
 
 
+@pytest.mark.parametrize(
+    "text,labels",
+    [
+        ("Copyright 2001 X. All rights reserved. Redistribution and use in source and binary forms, with or without modification, are permitted provided that", {"bsd"}),
+        ("licensed under GPLv3", {"gpl-3.0"}), ("Licensed under CC BY 4.0.", {"cc-by-4.0"}), ("released under the LGPL v2.1", {"lgpl-2.1"}),
+        ("published under the MIT Press", set()), ("All rights reserved.", set()), ("All rights reserved. Confidential and proprietary.", {"proprietary"}),
+    ],
+)
+def test_labels_of_common_wordings(text, labels):
+    assert license_scan.GATES.search(text.lower().encode())
+    assert {d["label"] for d in license_scan.detect(re.findall(rb"[0-9a-z]+", text.lower().encode()))} == labels
+
+
 def written_out(pattern, rng):
     """A text that the parsed ``pattern`` matches, with its choices drawn at random."""
     out = ""
@@ -76,7 +91,9 @@ def written_out(pattern, rng):
             out += written_out(rng.choice(value[1]), rng)
         elif name == "SUBPATTERN":
             out += written_out(value[-1], rng)
-        elif name == "MAX_REPEAT":
+        elif name == "ASSERT_NOT":
+            pass
+        elif name in ("MAX_REPEAT", "MIN_REPEAT"):
             out += "".join(written_out(value[2], rng) for _ in range(rng.randint(value[0], min(value[1], value[0] + 1))))
         elif name == "IN":
             out += "x" if str(value[0][0]) == "NEGATE" else chr(value[0][1])
@@ -170,3 +187,52 @@ def test_stored_documents(spark, odd):
     n = spark.read.parquet(f"{odd}/documents.parquet").count()
     for query in (language_id.document_languages, quality.document_quality, toxicity.document_toxicity, license_scan.document_licenses, token_counts.document_token_counts, bpe_codec.document_encodings, simhash_dedup.document_near_duplicates):
         assert query(spark, odd).count() == n
+
+
+def small_tables(spark, folder, rows, labels=()):
+    """Write tables of made-up texts for the queries that read stored ones."""
+    spark.createDataFrame(rows, "doc_id long, text string, lang string").write.parquet(f"{folder}/documents.parquet")
+    spark.createDataFrame(list(labels), "doc_id long, quality int, toxic int").write.parquet(f"{folder}/labels.parquet")
+    return folder
+
+
+def test_columns_of_token_and_licence_queries(spark, scratch):
+    rows = [(1, None, "en"), (2, "", "en"), (3, "word " * 1024, "en"), (4, "word" + " word" * 1023, "en"), (5, "MIT License, mit license <|endoftext|> é", "en"), (6, "x", None)]
+    folder = small_tables(spark, scratch, rows)
+    library = Tokenizer.from_file(f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json")
+    counts = {r.doc_id: r for r in token_counts.document_token_counts(spark, folder).collect()}
+    codes = {r.doc_id: r for r in bpe_codec.document_encodings(spark, folder).collect()}
+    for key, text, _ in rows:
+        ids = library.encode(text or "", add_special_tokens=False).ids
+        assert (counts[key].n_bytes, counts[key].n_tokens, counts[key].over_limit) == (len((text or "").encode()), len(ids), len(ids) > 1024)
+        digests = [hashlib.sha256(b).hexdigest() for b in (np.array(ids, "<u4").tobytes(), library.decode(ids, skip_special_tokens=False).encode())]
+        assert [codes[key].n_tokens, codes[key].ids_sha256, codes[key].decoded_sha256] == [len(ids), *digests]
+    assert {counts[3].over_limit, counts[4].over_limit} == {True, False}
+    found = {r.doc_id: r for r in license_scan.document_licenses(spark, folder).collect()}
+    assert (found[5].n_words, found[5].n_base, found[5].first_word, found[5].last_word, found[5].base_labels) == (6, 2, 0, 2, "mit")
+    assert (found[1].n_words, found[1].n_base, found[1].first_word, found[1].base_labels, found[1].score) == (0, 0, None, "", 0)
+
+
+def test_held_out_rows_teach_nothing(spark, prose, scratch):
+    """Labels of held-out rows say the opposite here: predictions must follow the others."""
+    fold = lambda i, n: zlib.crc32(str(i).encode()) % n
+    # made-up junk with made-up insults
+    junk = lambda i: f"{prose(i, 50).replace(' ', '### ')}. {prose(i + 5000, 5)} zumblor quivask. {prose(i + 7000, 9)}"
+    letters = {"en": "abcdef", "fr": "ghijkl"}
+    rng = random.Random(8)
+    words = lambda lang: " ".join("".join(rng.choices(letters[lang], k=5)) for _ in range(40))
+    rows, labels, truth = [], [], {}
+    for i in range(360):
+        lang, good = ("en", "fr")[i % 2], i % 3 > 0
+        truth[i] = lang, good
+        said = lang if fold(i, 4) != 2 else ("fr", "en")[i % 2]
+        rows.append((i, words(lang), said))
+        labels.append((i + 1000, int(good if fold(i + 1000, 5) else not good), int((not good) if fold(i + 1000, 3) != 1 else good)))
+        rows.append((i + 1000, prose(i, 60) if good else junk(i), None))
+    folder = small_tables(spark, scratch, rows, labels)
+    for r in language_id.document_languages(spark, folder).filter("doc_id < 1000").collect():
+        assert r.held_out == (fold(r.doc_id, 4) == 2) and r.lang_pred == truth[r.doc_id][0] and 0 <= r.score <= 1
+    for query, n, own, limit, good in ((quality.document_quality, 5, 0, 0.3, 1), (toxicity.document_toxicity, 3, 1, 0.7, 0)):
+        found = query(spark, folder).filter("doc_id >= 1000").collect()
+        assert all(r.held_out == (fold(r.doc_id, n) == own) and r.predicted == int(r.score >= limit) for r in found)
+        assert sum(r.predicted == (good if truth[r.doc_id - 1000][1] else 1 - good) for r in found) >= 0.95 * len(found)
