@@ -23,6 +23,8 @@ from edulake.sources.tables import stored
 
 
 QUARTILES = [0.25, 0.5, 0.75]
+# Ranges that the different values of a group are cut into to find its quartiles.
+SLICES = 32
 # Bound on the rows of a per-group statistics table that may be broadcast back to the data.
 GROUP_STATS_BROADCAST_ROWS = 100_000
 
@@ -124,39 +126,49 @@ def _long_doubles(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return unpivot(df, cols, "double").filter(F.col("value").isNotNull())
 
 
-def exact_quartiles(long: DataFrame, keys: Sequence[str], accuracy: int = 10000) -> DataFrame:
+def counted_values(long: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``keys, value, times``: how often each value occurs in each group, stored.
+
+    Values are counted before they are shuffled. Codes, years, head counts and percentages repeat, so exact
+    statistics read these counts instead of every row again.
+    """
+    return stored(long.groupBy(*keys, "value").agg(F.count(F.lit(1)).alias("times")), "value-counts")
+
+
+def exact_quartiles(long: DataFrame, keys: Sequence[str]) -> DataFrame:
     """``keys, q``: the three quartiles of ``value`` within each group, interpolated between neighbours.
 
-    ``long`` (stored, as it is read three times) has no NULL values. A sketch of fixed size brackets
-    each quartile between two values; the values below are counted, and only those inside the
-    bracket, about four in ``accuracy``, are ranked. So no task holds all values of a group.
+    ``long`` has no NULL values.
+    """
+    return counted_quartiles(counted_values(long, keys), keys)
+
+
+def counted_quartiles(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """As :func:`exact_quartiles`, from the ``counts`` of :func:`counted_values`.
+
+    The different values of a group are cut into ``SLICES`` ranges of about equal size. The sizes of the ranges tell
+    in which ones the quartiles lie, and only those are ranked, so no task holds all values of a group.
     """
     v, keys = F.col("value"), list(keys)
-    probes = [p + side * 2 / accuracy for p in QUARTILES for side in (-1, 1)]
-    sketch = stored(long.groupBy(*keys).agg(F.count(v).alias("n"), F.percentile_approx(v, probes, accuracy).alias("ends")), "quartile-brackets")
-    held = long.join(sketch, keys)
-    places = range(len(QUARTILES))
-    low, high = [F.col("ends")[2 * i] for i in places], [F.col("ends")[2 * i + 1] for i in places]
-    outside = held.groupBy(*keys, "n").agg(
-        F.array(*(F.count_if(v < low[i]) for i in places)).alias("below"),
-        F.array(*(F.max(F.when(v < low[i], v)) for i in places)).alias("before"),
-        F.array(*(F.min(F.when(v > high[i], v)) for i in places)).alias("behind"),
-    )
-    inside = held.select(*keys, "value", F.explode(F.array_compact(F.array(*(F.when(v.between(low[i], high[i]), F.lit(i)) for i in places)))).alias("place"))
-    counted = inside.groupBy(*keys, "place", "value").agg(F.count(F.lit(1)).alias("times"))
-    ranked = counted.withColumn("rank", F.sum("times").over(Window.partitionBy(*keys, "place").orderBy("value"))).join(outside, keys)
-    rank = F.col("rank") + F.get("below", F.col("place"))
-    at = F.get(F.array(*map(F.lit, QUARTILES)), F.col("place")) * (F.col("n") - 1)
-    first, last = F.floor(at), F.ceil(at)
-    ends = ranked.groupBy(*keys, "place").agg(
-        F.first(at).alias("at"),
-        F.coalesce(F.min(F.when(F.get("below", F.col("place")) > first, F.get("before", F.col("place")))), F.min(F.when(rank > first, v)), F.first(F.get("behind", F.col("place")))).alias("low"),
-        F.coalesce(F.min(F.when(F.get("below", F.col("place")) > last, F.get("before", F.col("place")))), F.min(F.when(rank > last, v)), F.first(F.get("behind", F.col("place")))).alias("high"),
-    )
-    share = F.col("at") - F.floor("at")
-    value = F.when(F.col("low") == F.col("high"), F.col("low")).otherwise((1 - share) * F.col("low") + share * F.col("high"))
-    found = ends.groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct("place", value.alias("value")))).alias("found"))
-    return found.select(*keys, F.transform("found", lambda x: x["value"]).alias("q"))
+    ends = counts.groupBy(*keys).agg(F.percentile_approx(v, [i / SLICES for i in range(1, SLICES)], 1000).alias("ends"))
+    sliced = counts.join(ends, keys).select(*keys, "value", "times", F.size(F.filter("ends", lambda end: end < v)).alias("slice"))
+    group = Window.partitionBy(*keys)
+    held = sliced.groupBy(*keys, "slice").agg(F.sum("times").alias("held"))
+    held = held.select(*keys, "slice", F.sum("held").over(group).alias("n"), F.sum("held").over(group.orderBy("slice")).alias("upto"), "held")
+    places = [F.lit(p) * (F.col("n") - 1) for p in QUARTILES]
+    asked = F.lit(False)
+    for at in places:
+        asked = asked | ((F.ceil(at) >= F.col("upto") - F.col("held")) & (F.floor(at) < F.col("upto")))
+    ranked = sliced.join(held.filter(asked), [*keys, "slice"])
+    rank = F.col("upto") - F.col("held") + F.sum("times").over(Window.partitionBy(*keys, "slice").orderBy("value"))
+    sides = [F.min(F.when(F.col("rank") > side(at), v)).alias(f"{name}{i}") for i, at in enumerate(places) for name, side in (("low", F.floor), ("high", F.ceil))]
+    found = ranked.withColumn("rank", rank).groupBy(*keys, "n").agg(*sides)
+
+    def between(i: int) -> Column:
+        low, high, share = F.col(f"low{i}"), F.col(f"high{i}"), places[i] - F.floor(places[i])
+        return F.when(low == high, low).otherwise((1 - share) * low + share * high)
+
+    return found.select(*keys, F.array(*map(between, range(len(QUARTILES)))).alias("q"))
 
 
 def describe(df: DataFrame, cols: Sequence[str], approx: bool = False, accuracy: int = 10000) -> DataFrame:
@@ -164,24 +176,27 @@ def describe(df: DataFrame, cols: Sequence[str], approx: bool = False, accuracy:
 
     Output ``column_name, count, mean, std, min, q25, q50, q75, max``; ``std`` is the sample
     deviation (NULL below two values); columns without values have NULL statistics and count 0.
-    Values are unpivoted to ``(column, value)`` and aggregated per column, so the final merge of
-    each column runs in its own task. Quartiles are exact (see :func:`exact_quartiles`);
-    ``approx=True`` takes them from a sketch instead and reads the input once.
+    Values are unpivoted to ``(column, value)`` and counted; all statistics are exact and come from the
+    counts. ``approx=True`` takes the quartiles from a sketch instead and stores nothing.
     """
     cols = list(cols)
     v = F.col("value")
-    long = _long_doubles(df, cols) if approx else stored(_long_doubles(df, cols), "values")
-    sketched = [F.percentile_approx(v, QUARTILES, accuracy).alias("q")] if approx else []
-    per = long.groupBy("column_name").agg(
-        F.count(v).alias("count"),
-        F.avg(v).alias("mean"),
-        F.stddev_samp(v).alias("std"),
-        F.min(v).alias("min"),
-        F.max(v).alias("max"),
-        *sketched,
-    )
-    if not approx:
-        per = per.join(exact_quartiles(long, ["column_name"]), "column_name")
+    if approx:
+        per = _long_doubles(df, cols).groupBy("column_name").agg(
+            F.count(v).alias("count"),
+            F.avg(v).alias("mean"),
+            F.stddev_samp(v).alias("std"),
+            F.min(v).alias("min"),
+            F.max(v).alias("max"),
+            F.percentile_approx(v, QUARTILES, accuracy).alias("q"),
+        )
+    else:
+        counts = counted_values(_long_doubles(df, cols), ["column_name"])
+        n, times = F.col("count"), F.col("times")
+        whole = counts.groupBy("column_name").agg(F.sum(times).alias("count"), (F.sum(v * times) / F.sum(times)).alias("mean"), F.min(v).alias("min"), F.max(v).alias("max"))
+        squares = counts.join(F.broadcast(whole), "column_name").groupBy("column_name").agg(F.sum(times * (v - F.col("mean")) * (v - F.col("mean"))).alias("squares"))
+        std = F.when(n > 1, F.when(F.col("min") == F.col("max"), 0.0).otherwise(F.sqrt(F.col("squares") / (n - 1))))
+        per = whole.join(squares, "column_name").withColumn("std", std).join(counted_quartiles(counts, ["column_name"]), "column_name")
     per = per.select(
         "column_name", "count", "mean", "std", "min",
         F.col("q")[0].cast("double").alias("q25"), F.col("q")[1].cast("double").alias("q50"), F.col("q")[2].cast("double").alias("q75"),
@@ -339,9 +354,9 @@ def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 # --------------------------------------------------------------------------- fences, outliers, boxes
 
 
-def column_fences(long: DataFrame, k: float = 1.5) -> DataFrame:
-    """Per column of a stored long ``(column_name, value)`` frame: ``q1, median, q3, iqr, lower, upper``."""
-    q = exact_quartiles(long, ["column_name"])
+def column_fences(counts: DataFrame, k: float = 1.5) -> DataFrame:
+    """Per column of counted values: ``q1, median, q3, iqr, lower, upper``."""
+    q = counted_quartiles(counts, ["column_name"])
     q1, q2, q3 = F.col("q")[0].cast("double"), F.col("q")[1].cast("double"), F.col("q")[2].cast("double")
     return q.select(
         "column_name",
@@ -359,11 +374,11 @@ def _against_fences(df: DataFrame, cols: Sequence[str], k: float) -> DataFrame:
 
     The fences table has one row per column, so broadcasting it back is bounded by the column list.
     """
-    long = stored(_long_doubles(df, cols), "values")
-    f = column_fences(long, k)
+    counts = counted_values(_long_doubles(df, cols), ["column_name"])
+    f = column_fences(counts, k)
     v, lo, hi = F.col("value"), F.col("lower"), F.col("upper")
-    counted = long.join(F.broadcast(f), "column_name").groupBy("column_name").agg(
-        F.count_if((v < lo) | (v > hi)).alias("outliers"),
+    counted = counts.join(F.broadcast(f), "column_name").groupBy("column_name").agg(
+        F.sum(F.when((v < lo) | (v > hi), F.col("times")).otherwise(0)).alias("outliers"),
         F.min(F.when(v >= lo, v)).alias("lw"),
         F.max(F.when(v <= hi, v)).alias("uw"),
     )
@@ -388,7 +403,7 @@ def outlier_rows(df: DataFrame, col: str, k: float = 1.5, keep: Sequence[str] =
 
     Output ``keep`` columns, ``value`` and the two fences.
     """
-    bounds = column_fences(stored(_long_doubles(df, [col]), "values"), k).select(F.struct("lower", "upper")).scalar()
+    bounds = column_fences(counted_values(_long_doubles(df, [col]), ["column_name"]), k).select(F.struct("lower", "upper")).scalar()
     lower, upper = bounds.getField("lower"), bounds.getField("upper")
     v = F.col(col)
     return df.filter((v.cast("double") < lower) | (v.cast("double") > upper)).select(*keep, v.alias("value"), lower.alias("lower"), upper.alias("upper"))
@@ -422,8 +437,8 @@ def grouped_box_stats(df: DataFrame, measures: Sequence[str], groupings: Sequenc
 
     Output ``measure, group_column, group_value, q1, median, q3, lower, upper, lower_whisker, upper_whisker,
     outliers``. Rows with a NULL group or value take no part. Each row is unpivoted into ``(measure, grouping,
-    group, value)``; pass one computes per-group quartiles, which are joined back for pass two. These rows are
-    stored once, so all passes and the size check of the per-group table read them instead of recomputing the
+    group, value)`` and counted; pass one computes per-group quartiles, which are joined back for pass two. The counts
+    are stored once, so all passes and the size check of the per-group table read them instead of recomputing the
     input; the per-group table is broadcast only below a bounded row count, otherwise joined with a shuffle.
     """
     items = []
@@ -437,9 +452,9 @@ def grouped_box_stats(df: DataFrame, measures: Sequence[str], groupings: Sequenc
                     _d(m).alias("value"),
                 )
             )
-    long = stored(df.select(F.inline(F.array(*items))).filter(F.col("group_value").isNotNull() & F.col("value").isNotNull()), "values")
     keys = ["measure", "group_column", "group_value"]
-    q = exact_quartiles(long, keys)
+    counts = counted_values(df.select(F.inline(F.array(*items))).filter(F.col("group_value").isNotNull() & F.col("value").isNotNull()), keys)
+    q = counted_quartiles(counts, keys)
     q1, q2, q3 = F.col("q")[0].cast("double"), F.col("q")[1].cast("double"), F.col("q")[2].cast("double")
     stats = q.select(
         *keys,
@@ -452,7 +467,7 @@ def grouped_box_stats(df: DataFrame, measures: Sequence[str], groupings: Sequenc
     stats = broadcast_if_small(stats, GROUP_STATS_BROADCAST_ROWS)
     v = F.col("value")
     return (
-        long.join(stats, keys)
+        counts.join(stats, keys)
         .groupBy(*keys)
         .agg(
             F.first("q1").alias("q1"),
@@ -462,7 +477,7 @@ def grouped_box_stats(df: DataFrame, measures: Sequence[str], groupings: Sequenc
             F.first("upper").alias("upper"),
             F.min(F.when(v >= F.col("lower"), v)).alias("lw"),
             F.max(F.when(v <= F.col("upper"), v)).alias("uw"),
-            F.count_if((v < F.col("lower")) | (v > F.col("upper"))).alias("outliers"),
+            F.sum(F.when((v < F.col("lower")) | (v > F.col("upper")), F.col("times")).otherwise(0)).alias("outliers"),
         )
         .select(
             *keys,

@@ -23,3 +23,11 @@ def test_stored_steps_leave_no_shuffle_files(spark):
             break
         time.sleep(0.1)
     assert not left and step.count() == 10
+
+
+def test_statistics_store_each_value_once(spark, monkeypatch):
+    sizes = []
+    monkeypatch.setattr(stats, "stored", lambda df, purpose: sizes.append(df.count()) or stored(df, purpose))
+    got = stats.describe(spark.range(10_000).select((F.col("id") % 4).alias("v")), ["v"]).first()
+    assert (got["count"], got.mean, got.min, got.q25, got.q50, got.q75, got.max) == (10_000, 1.5, 0, 0.75, 1.5, 2.25, 3)
+    assert abs(got.std - (10_000 / 9_999 * 1.25) ** 0.5) < 1e-12 and max(sizes) == 4
