@@ -25,6 +25,15 @@ def test_stored_steps_leave_no_shuffle_files(spark):
     assert not left and step.count() == 10
 
 
+def test_latest_rows_are_sorted_only_after_the_shuffle(spark, capsys):
+    rows = spark.createDataFrame([(1, 1, "a"), (1, 2, "b"), (2, 1, "c")], "k int, at int, v string")
+    latest = latest_per_key(rows, ["k"], ["at"])
+    latest.explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange") == 1 and plan.index("Exchange") > plan.rindex("Sort")
+    assert sorted(map(tuple, latest.collect())) == [(1, 2, "b"), (2, 1, "c")]
+
+
 def test_statistics_store_each_value_once(spark, monkeypatch):
     sizes = []
     monkeypatch.setattr(stats, "stored", lambda df, purpose: sizes.append(df.count()) or stored(df, purpose))
