@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from edulake.operators import explore
-from edulake.operators.latest import latest_per_key
+from edulake.operators.latest import alone_and_shared, latest_per_key
 from edulake.operators.transform import (
     broadcast_if_small,
     decode_labels,
@@ -76,3 +76,15 @@ def test_glob_pattern(glob, name, ok):
     from edulake.sources.archives import glob_pattern
 
     assert bool(re.match(glob_pattern(glob), name)) is ok
+
+
+def test_rows_alone_stay_apart_from_shared_keys(spark):
+    rows = [(k, "a", i) for i, k in enumerate([*range(3000), *range(0, 3000, 100), None, None])]
+    df = spark.createDataFrame(rows, "k int, f string, v int")
+    alone, shared = alone_and_shared(df, ["k", F.upper("f")])
+    assert alone.columns == shared.columns == df.columns
+    assert sorted(r.v for r in alone.union(shared).collect()) == list(range(len(rows)))
+    several = {None, *range(0, 3000, 100)}
+    assert not several & {r.k for r in alone.collect()}
+    assert alone.count() > 2900
+    assert alone_and_shared(df.limit(0), ["k"])[0].count() == 0
