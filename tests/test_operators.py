@@ -14,6 +14,7 @@ from edulake.operators.transform import (
     sanitize_names,
     select_rename,
 )
+from edulake.sources.tables import spread
 
 
 def test_select_rename_and_flatten(spark):
@@ -88,3 +89,9 @@ def test_rows_alone_stay_apart_from_shared_keys(spark):
     assert not several & {r.k for r in alone.collect()}
     assert alone.count() > 2900
     assert alone_and_shared(df.limit(0), ["k"])[0].count() == 0
+
+
+def test_spread_leaves_tables_with_almost_enough_partitions(spark):
+    df = spark.range(100)
+    assert spread(df.repartition(7), ["id"], 8).rdd.getNumPartitions() == 7
+    assert spread(df.repartition(2), ["id"], 8).rdd.getNumPartitions() == 8
