@@ -58,6 +58,31 @@ def test_overwrite_replaces(spark, small, scratch):
     assert back.filter(F.col("CO_CURSO").isNull()).count() == 0
 
 
+def test_roundtrip_types_the_sheet_rows_once(spark, small, monkeypatch):
+    written = []
+
+    def overwrite(df, path):
+        written.append((path, df.inputFiles()))
+        return parquet_overwrite(df, path)
+
+    monkeypatch.setattr(R, "parquet_overwrite", overwrite)
+    back = R.lake_overwrite_roundtrip(spark, small)
+    (path, first), (again, second) = written
+    assert path == again and all("flow_sheet_rows" in f for f in first) and second and all(path in f for f in second)
+    assert not set(back.inputFiles()) & set(second)
+    assert canon(rows(back)) == canon(rows(FL.flow_bronze_load(spark, small)))
+
+
+def test_a_table_can_be_overwritten_with_its_own_rows(spark, scratch):
+    path = f"{scratch}/own"
+    table = spark.createDataFrame([(None, None), (1, "a"), (1, "a"), (2, "")], "k int, t string")
+    parquet_overwrite(table, path)
+    parquet_overwrite(parquet_scan(spark, path), path)
+    parquet_overwrite(parquet_scan(spark, path).limit(0), f"{scratch}/none")
+    assert canon(rows(parquet_scan(spark, path))) == canon(rows(table))
+    assert parquet_scan(spark, f"{scratch}/none").schema == table.schema
+
+
 def test_overwrite_refuses_non_table_folder(spark, scratch):
     os.makedirs(f"{scratch}/notes", exist_ok=True)
     with open(f"{scratch}/notes/readme.txt", "w") as f:
